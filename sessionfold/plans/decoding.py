@@ -173,3 +173,17 @@ def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
 def decode_table(messages: DataFrame) -> DataFrame:
     """Decoding columns for any message table (used by the streaming jobs)."""
     return decode_messages(messages)
+
+
+# Reference SQL (DuckDB, tables as views): one row per msg_id at its first
+# receipt, with the number of stored copies.
+DEDUPE_MESSAGES_SQL = """
+SELECT msg_id, any_value(publish_time) AS publish_time, min(received_at) AS first_received_at,
+       CAST(count(*) AS BIGINT) AS copies, any_value(payload) AS payload
+FROM quote_messages GROUP BY msg_id
+"""
+
+# Reference SQL (DuckDB): stored rows in the job's message shape.
+READ_MESSAGES_SQL = """
+SELECT payload AS value, publish_time AS event_time, msg_id AS seq FROM quote_messages
+"""

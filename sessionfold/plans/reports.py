@@ -266,3 +266,30 @@ def append_to_table(spark: SparkSession, folder: str) -> DataFrame:
     read_table(spark, folder, "quote_rows").write.mode("append").parquet(dest)
     append_rows(quote_sessions_batch(spark, folder), dest, columns)
     return read_destination(spark, dest, columns)
+
+
+# Reference SQL (DuckDB, tables as views): redelivered copies per source.
+REDELIVERY_REPORT_SQL = """
+WITH m AS (
+  SELECT msg_id, any_value(map_extract(attributes, 'source')[1]) AS source, count(*) AS copies,
+         (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS spread
+  FROM quote_messages GROUP BY msg_id
+)
+SELECT source, CAST(count(*) AS BIGINT) AS messages, CAST(count(*) FILTER (WHERE copies > 1) AS BIGINT) AS repeated,
+       CAST(sum(copies) - count(*) AS BIGINT) AS extra_copies, coalesce(max(spread), 0.0) AS max_copy_delay_seconds
+FROM m GROUP BY source
+"""
+
+# Reference SQL (DuckDB): the destination folded to one current row per quote
+# (newest non-null value per column; ties at the newest stamp are left open).
+CURRENT_QUOTE_STATE_SQL = """
+SELECT quoteId, max(processDatetime) AS last_processed, CAST(count(*) AS BIGINT) AS n_rows,
+       arg_max(email, processDatetime) FILTER (WHERE email IS NOT NULL) AS email,
+       arg_max(names, processDatetime) FILTER (WHERE names IS NOT NULL) AS names,
+       arg_max(age, processDatetime) FILTER (WHERE age IS NOT NULL) AS age,
+       arg_max(premium, processDatetime) FILTER (WHERE premium IS NOT NULL) AS premium,
+       arg_max(accepted, processDatetime) FILTER (WHERE accepted IS NOT NULL) AS accepted,
+       arg_max(birthDate, processDatetime) FILTER (WHERE birthDate IS NOT NULL) AS birthDate,
+       arg_max(channel, processDatetime) FILTER (WHERE channel IS NOT NULL) AS channel
+FROM quote_rows GROUP BY quoteId
+"""

@@ -247,3 +247,23 @@ def events_session_gap_counts(spark: SparkSession, folder: str, gaps=GAP_SWEEP)
 
 def control_free(obj):
     return F.map_filter(obj, lambda k, v: ~k.isin(*CONTROL_FIELDS))
+
+
+# Reference SQL (DuckDB, tables as views): sessions per user under each gap,
+# a new session where the pause from the previous event is at least the gap.
+EVENTS_SESSION_GAP_COUNTS_SQL = """
+WITH e AS (
+  SELECT user_id, ts, event_id FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL
+), gaps(gap_seconds) AS (VALUES (300), (1800), (21600)),
+marked AS (
+  SELECT g.gap_seconds, e.user_id,
+         CASE WHEN lag(e.ts) OVER (PARTITION BY g.gap_seconds, e.user_id ORDER BY e.ts, e.event_id) IS NULL
+                OR epoch_us(e.ts) - epoch_us(lag(e.ts) OVER (PARTITION BY g.gap_seconds, e.user_id ORDER BY e.ts, e.event_id))
+                   >= CAST(g.gap_seconds AS BIGINT) * 1000000
+              THEN 1 ELSE 0 END AS starts
+  FROM e CROSS JOIN gaps g
+)
+SELECT CAST(gap_seconds AS INTEGER) AS gap_seconds, CAST(sum(starts) AS BIGINT) AS sessions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS events
+FROM marked GROUP BY gap_seconds
+"""
