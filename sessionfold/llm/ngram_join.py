@@ -1,19 +1,25 @@
 """Exact Jaccard self-join of texts by their word shingles.
 
-Two texts link when their shingle sets overlap by a given percentage. Sets
-that far alike share a signature taken from a prefix of either set, in an order
-that all sets have in common: rare shingles first, each a signature by itself,
-then frequent ones. Where a set has too few rare shingles, the prefix is
-extended, its frequent shingles fall into classes by hash, and each two of a
-class are a signature, which far fewer sets share than either shingle.
+Two texts link when their shingle sets overlap by a given percentage, so either
+set can miss only so many shingles of the other. That bounds the search:
+
+* Shingles are counted in a fixed share of all hash values. A set with more
+  shingles that no other text has than it may miss has no link at all, which
+  settles most texts at once.
+* Other sets take signatures from a prefix, in an order that all sets have in
+  common: lone shingles, rare ones, then the rest. A rare shingle is a
+  signature by itself. Where these do not suffice, the prefix is extended: its
+  other shingles fall into classes by hash, and each two of one class are a
+  signature, which far fewer sets share than either shingle.
+* Sets that link share a signature. They are compared shingle by shingle.
 
 Equal sets are one node from the start. Within a signature's group, nodes are
-compared with a few pivots first; only nodes that this leaves in different
-components are then compared with each other. So no link between components is
-lost, while groups of near copies need no comparison of all pairs.
+compared with pivots first; only nodes that this leaves in different components
+are then compared with each other. So no link between components is lost, while
+groups of near copies need no comparison of all pairs.
 
-Bitmaps of fixed size tell tasks which shingles are frequent and which
-signatures and nodes are shared. A bit set too often costs time, never a link.
+Bitmaps of bounded size tell tasks which shingles are shared, frequent or
+wanted. A bit set too often costs time, never a link.
 
 Texts without words, null ones included, have no shingles and link to nothing.
 Repeated rows are returned each, in one component if they have words.
@@ -35,28 +41,31 @@ from sessionfold.llm.tables import read_table, settle
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-# A shingle in the prefixes of so many texts is frequent.
-FREQUENT = 32
-PIVOTS = 4
-BITMAP_BITS = 26
-BITMAP_BYTES = 4096  # of each bitmap that Spark aggregates
+# Shingles with a hash below this are counted; enough of them to tell most texts apart.
+COUNTED = np.uint64((1 << 64) // 4)
+# A counted shingle in so many texts is frequent, in fewer rare.
+FREQUENT = 4
+PIVOTS = 2
+MOST_BITS = 28
+PART_BITS = 32768  # of each bitmap that Spark aggregates
 
 
 def bitmap(values: DataFrame, column: str) -> np.ndarray:
-    """Which top bits occur in a column of 64-bit hashes: 8 MB, whatever the input."""
-    top = F.shiftrightunsigned(column, 64 - BITMAP_BITS)
-    parts = values.groupBy(F.bitmap_bucket_number(top).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(top)).alias("bits"))
-    out = np.zeros((1 << BITMAP_BITS) // 8 + 2 * BITMAP_BYTES, np.uint8)
-    for part, bits in parts.collect():
-        out[part * BITMAP_BYTES : (part + 1) * BITMAP_BYTES] = np.frombuffer(bits, np.uint8)
+    """A column of 64-bit hashes as a bitmap of their low bits: 32 MB at most."""
+    width = min(MOST_BITS, max(16, (8 * values.count()).bit_length()))
+    low = F.col(column).bitwiseAND((1 << width) - 1)
+    parts = values.groupBy(F.bitmap_bucket_number(low).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(low)).alias("bits"))
+    # Spark numbers its bitmaps from 1 and has the value 0 alone in bitmap 0.
+    out = np.zeros((1 << width) + PART_BITS >> 3, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        out[part * PART_BITS >> 3 : (part + 1) * PART_BITS >> 3] = np.frombuffer(bits, np.uint8)
     return out
 
 
 def among(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    top = hashes >> np.uint64(64 - BITMAP_BITS)
-    # Spark numbers the bitmaps from 1, but that of the value 0 from 0.
-    at = top + np.uint64(8 * BITMAP_BYTES - 1)
-    at[top == 0] = 0
+    """Which hashes have their bit set."""
+    low = hashes & np.uint64(8 * len(bits) - PART_BITS - 1)
+    at = np.where(low == 0, np.uint64(0), low + np.uint64(PART_BITS - 1))
     return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
@@ -74,23 +83,30 @@ def levels(n: int, percent: int) -> range:
     return range((-(-percent * n // 100)).bit_length(), n.bit_length() + 1)
 
 
-def signatures(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def signatures(found: np.ndarray, shared: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted shingle set; sets that link share at least one."""
     n, miss = len(found), can_miss(len(found), percent)
     if 100 * n < percent * (n + 1):
         return found[:0]  # too small to link to any other set
-    often = among(frequent, found)
-    rare = found[~often][: miss + 1]
-    if len(rare) > miss:
+    counted = found[: np.searchsorted(found, COUNTED)]
+    known = among(shared, counted)
+    need = miss + 1 - int((~known).sum())
+    if need <= 0:
+        return found[:0]
+    often = known & among(frequent, counted)
+    rare = counted[known & ~often][:need]
+    need -= len(rare)
+    if need == 0:
         return rare
-    out, rest, need = [rare], found[often], miss - len(rare) + 1
+    out, rest = [rare], np.append(counted[often], found[len(counted) :])
     for level in levels(n, percent):
-        classes = (rest * np.uint64(MULTIPLIER)) >> np.uint64(40) & np.uint64(max(1, 1 << level >> 5) - 1)
+        classes = (rest * np.uint64(MULTIPLIER)) >> np.uint64(40) & np.uint64(max(1, 1 << level >> 2) - 1)
         order = np.argsort(classes, kind="stable")
         ranked = np.diff(classes[order], prepend=np.uint64(1 << 40)) == 0  # has an earlier one of its class
         # The shortest prefix that keeps two of some class, whatever is missing.
         end = np.sort(order[ranked])[need - 1] + 1
-        own, of = order[order < end], classes[order[order < end]]
+        own = order[order < end]
+        of = classes[own]
         for apart in range(1, len(own)):
             same = of[apart:] == of[:-apart]
             if not same.any():
@@ -139,20 +155,16 @@ def link_nodes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def signed(x: np.ndarray) -> np.ndarray:
         return x.view(np.int64)
 
-    prefixes = each_set(docs, words, "shingle long", lambda found, _: [signed(found[: can_miss(len(found), percent) + 1])])
-    frequent = bitmap(prefixes.groupBy("shingle").count().where(F.col("count") >= FREQUENT), "shingle")
+    counts = settle(
+        each_set(docs, words, "shingle long", lambda found, _: [signed(found[: np.searchsorted(found, COUNTED)])])
+        .groupBy("shingle").count().where("count > 1"), "shingles")
+    shared, frequent = bitmap(counts, "shingle"), bitmap(counts.where(F.col("count") >= FREQUENT), "shingle")
 
-    def signature_rows(shared: np.ndarray | None) -> Callable[[np.ndarray, int], list]:
-        def rows(found: np.ndarray, node: int) -> list:
-            own = signatures(found, frequent, percent)
-            own = own if shared is None else own[among(shared, own)]
-            return [signed(own), np.full(len(own), node), np.full(len(own), len(found), np.int32)]
-        return rows
+    def signature_rows(found: np.ndarray, node: int) -> list:
+        own = signatures(found, shared, frequent, percent)
+        return [signed(own), np.full(len(own), node), np.full(len(own), len(found), np.int32)]
 
-    schema = "signature long, node long, n int"
-    groups = each_set(docs, words, schema, signature_rows(None)).groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    shared = bitmap(groups.where("least < most"), "signature")
-    members = settle(each_set(docs, words, schema, signature_rows(shared)).distinct(), "members")
+    members = settle(each_set(docs, words, "signature long, node long, n int", signature_rows).distinct(), "members")
 
     # A few pivots for each group: which one depends on the signature.
     rank = F.xxhash64("node", F.pmod("signature", F.lit(PIVOTS)))
@@ -162,7 +174,7 @@ def link_nodes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     tested = settle(
         shared_nodes.select("node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("m")).where("node != pivot").where(fits)
         .select(*ordered(F.col("node"), F.col("pivot"))).distinct(), "pairs")
-    wanted = bitmap(shared_nodes.select("node"), "node")
+    wanted = bitmap(shared_nodes.select("node").distinct(), "node")
     sets = settle(each_set(docs, words, "node long, found array<long>", lambda found, node: [
         np.array([node] if among(wanted, np.array([node]).view(np.uint64))[0] else [], np.int64),
         np.array([signed(found), None], object)[:1]]).dropDuplicates(["node"]), "sets")
@@ -171,7 +183,9 @@ def link_nodes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # What pivots left apart: nodes of one group in different components.
     roots = components(links)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = placed.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("signature")
+    # Two nodes alone have met already.
+    apart = placed.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("nodes"))
+    apart = apart.where("least < most and nodes > 2").select("signature")
     left = settle(placed.join(apart, "signature"), "apart")
     other = left.select("signature", F.col("node").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
     rest = left.join(other, "signature").where("root < other_root").where(fits).select(*ordered(F.col("node"), F.col("other"))).distinct()
