@@ -6,17 +6,21 @@ set can miss only so many shingles of the other. That bounds the search:
 * Shingles are counted in a fixed share of all hash values. A set with more
   shingles that no other text has than it may miss has no link at all, which
   settles most texts at once.
-* Other sets take signatures from a prefix, in an order that all sets have in
-  common: lone shingles, rare ones, then the rest. A rare shingle is a
-  signature by itself. Where these do not suffice, the prefix is extended: its
-  other shingles fall into classes by hash, and each two of one class are a
-  signature, which far fewer sets share than either shingle.
+* All shingles of the other sets are counted. These sets take signatures from a
+  prefix, in an order that all have in common: from lone shingles to the most
+  frequent. A rare shingle is a signature by itself. Where these do not
+  suffice, the prefix is extended: frequent shingles fall into classes by hash,
+  and each two of one class are a signature, which far fewer sets share than
+  either shingle.
 * Sets that link share a signature. They are compared shingle by shingle.
 
 Equal sets are one node from the start. Within a signature's group, nodes are
-compared with pivots first; only nodes that this leaves in different components
-are then compared with each other. So no link between components is lost, while
-groups of near copies need no comparison of all pairs.
+compared with pivots first, a few for all signatures, then one for each; only
+nodes that this leaves in different components are then compared with each
+other. So no link between components is lost, while groups of near copies need
+no comparison of all pairs. Each node carries a short parity sketch of its set,
+whose differing bits never outnumber the differing shingles: it rules out most
+pairs that only share a passage before their sets are read.
 
 Bitmaps of bounded size tell tasks which shingles are shared, frequent or
 wanted. A bit set too often costs time, never a link.
@@ -27,12 +31,12 @@ Repeated rows are returned each, in one component if they have words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionfold.llm.components import components
@@ -43,9 +47,13 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 # Shingles with a hash below this are counted; enough of them to tell most texts apart.
 COUNTED = np.uint64((1 << 64) // 4)
-# A counted shingle in so many texts is frequent, in fewer rare.
-FREQUENT = 4
-PIVOTS = 2
+# Shingles in so many sets have the next class of frequency; those below the
+# second bound are rare.
+FREQUENCIES = (2, 6, 24, 96, 384, 1536, 6144, 24576, 98304)
+# How many pivots a large group has, in each round.
+PIVOTS = (2, 64)
+SKETCH_WORDS = 8
+SKETCH = [f"sketch_{k}" for k in range(SKETCH_WORDS)]
 MOST_BITS = 28
 PART_BITS = 32768  # of each bitmap that Spark aggregates
 
@@ -83,22 +91,27 @@ def levels(n: int, percent: int) -> range:
     return range((-(-percent * n // 100)).bit_length(), n.bit_length() + 1)
 
 
-def signatures(found: np.ndarray, shared: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted shingle set; sets that link share at least one."""
-    n, miss = len(found), can_miss(len(found), percent)
+def may_link(found: np.ndarray, shared: np.ndarray, percent: int) -> bool:
+    """Whether a set has few enough lone shingles to link to another set."""
+    n = len(found)
     if 100 * n < percent * (n + 1):
-        return found[:0]  # too small to link to any other set
+        return False  # too small to link to any other set
     counted = found[: np.searchsorted(found, COUNTED)]
-    known = among(shared, counted)
-    need = miss + 1 - int((~known).sum())
+    return np.count_nonzero(among(shared, counted)) >= len(counted) - can_miss(n, percent)
+
+
+def signatures(found: np.ndarray, frequencies: list[np.ndarray], percent: int) -> np.ndarray:
+    """Signatures of a sorted shingle set; sets that link share at least one."""
+    n, miss = len(found), can_miss(len(found), percent)
+    frequency = sum(among(bits, found).astype(np.int64) for bits in frequencies)
+    need = miss + 1 - np.count_nonzero(frequency == 0)
     if need <= 0:
         return found[:0]
-    often = known & among(frequent, counted)
-    rare = counted[known & ~often][:need]
+    rare = found[frequency == 1][:need]
     need -= len(rare)
     if need == 0:
         return rare
-    out, rest = [rare], np.append(counted[often], found[len(counted) :])
+    out, rest = [rare], found[np.argsort(frequency, kind="stable")][np.count_nonzero(frequency < 2) :]
     for level in levels(n, percent):
         classes = (rest * np.uint64(MULTIPLIER)) >> np.uint64(40) & np.uint64(max(1, 1 << level >> 2) - 1)
         order = np.argsort(classes, kind="stable")
@@ -116,26 +129,64 @@ def signatures(found: np.ndarray, shared: np.ndarray, frequent: np.ndarray, perc
     return np.concatenate(out)
 
 
-def each_set(docs: DataFrame, words: int, schema: str, rows: Callable[[np.ndarray, int], list]) -> DataFrame:
-    """Run ``rows(shingles, node)`` once for each set that a task meets."""
+def counted_shingles(docs: DataFrame, words: int) -> DataFrame:
+    """The counted shingles of all texts; equal sets of one task count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            held: list[list] = []
+            held = [np.zeros(0, np.uint64)]
             for text in batch["text"]:
                 found = shingles(text.as_py(), words)
                 if len(found) and (node := node_of(found)) not in seen:
                     seen.add(node)
-                    held.append(rows(found, node))
-            held = [columns for columns in held if len(columns[0])]
-            if held:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(column)) if column[0].dtype != object else pa.array([x for a in column for x in a])
-                    for column in zip(*held)], names)
+                    held.append(found[: np.searchsorted(found, COUNTED)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(held).view(np.int64))], ["shingle"])
+
+    return docs.select("text").mapInArrow(run, "shingle long")
+
 
-    names = [field.split()[0] for field in schema.split(", ")]
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, schema)
+def shingle_sets(docs: DataFrame, words: int, percent: int, shared: np.ndarray) -> DataFrame:
+    """Size and node of each text's set, and the set itself if it may link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            sizes, nodes, sets = [], [], []
+            for text in batch["text"]:
+                found = shingles(text.as_py(), words)
+                node = node_of(found) if len(found) else None
+                first = node is not None and node not in seen
+                sizes.append(len(found))
+                nodes.append(node)
+                sets.append(found.view(np.int64) if first and may_link(found, shared, percent) else None)
+                seen.add(node)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "node", "found"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, found array<long>")
+
+
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """For 512 classes of shingles: whether the set has an odd number of them."""
+    classes = (found * np.uint64(MULTIPLIER) >> np.uint64(64 - 9)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=64 * SKETCH_WORDS) & 1).view(np.int64)
+
+
+def signature_rows(sets: DataFrame, frequencies: list[np.ndarray], percent: int) -> DataFrame:
+    """A row for each signature of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, found in zip(batch["node"].to_pylist(), batch["found"]):
+                found = found.values.to_numpy().view(np.uint64)
+                own = np.unique(signatures(np.sort(found), frequencies, percent))
+                values = [node, len(found), *parity_sketch(found)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.view(np.int64)), *[pa.array(np.full(len(own), x, np.int64)) for x in values]], ["signature", "node", "n", *SKETCH])
+
+    return sets.mapInArrow(run, "signature long, node long, n long, " + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def alike(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,50 +197,40 @@ def alike(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * (F.size("found_a") + F.size("found_b") - common)).select("a", "b")
 
 
-def ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def candidates(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of one signature, in different components, that may be alike.
+
+    ``others`` has a node of each signature as a struct ``other``.
+    """
+    other = F.col("other")
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(other[c])) for c in SKETCH), F.lit(0))
+    near = (100 + percent) * differing <= (100 - percent) * (F.col("n") + other["n"])
+    return (
+        members.join(others, "signature").where(F.col("root") != other["root"]).where(near)
+        .select(F.least("node", other["node"]).alias("a"), F.greatest("node", other["node"]).alias("b")).distinct()
+    )
 
 
-def link_nodes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def link_nodes(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` of all sets that link to another set."""
-    def signed(x: np.ndarray) -> np.ndarray:
-        return x.view(np.int64)
-
-    counts = settle(
-        each_set(docs, words, "shingle long", lambda found, _: [signed(found[: np.searchsorted(found, COUNTED)])])
-        .groupBy("shingle").count().where("count > 1"), "shingles")
-    shared, frequent = bitmap(counts, "shingle"), bitmap(counts.where(F.col("count") >= FREQUENT), "shingle")
-
-    def signature_rows(found: np.ndarray, node: int) -> list:
-        own = signatures(found, shared, frequent, percent)
-        return [signed(own), np.full(len(own), node), np.full(len(own), len(found), np.int32)]
-
-    members = settle(each_set(docs, words, "signature long, node long, n int", signature_rows).distinct(), "members")
-
-    # A few pivots for each group: which one depends on the signature.
-    rank = F.xxhash64("node", F.pmod("signature", F.lit(PIVOTS)))
-    pivots = members.groupBy("signature").agg(F.min_by(F.struct("node", "n"), rank).alias("pivot"), F.min("node").alias("least"), F.max("node").alias("most"))
-    shared_nodes = members.join(pivots.where("least < most").select("signature", "pivot"), "signature")
-    fits = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
-    tested = settle(
-        shared_nodes.select("node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("m")).where("node != pivot").where(fits)
-        .select(*ordered(F.col("node"), F.col("pivot"))).distinct(), "pairs")
-    wanted = bitmap(shared_nodes.select("node").distinct(), "node")
-    sets = settle(each_set(docs, words, "node long, found array<long>", lambda found, node: [
-        np.array([node] if among(wanted, np.array([node]).view(np.uint64))[0] else [], np.int64),
-        np.array([signed(found), None], object)[:1]]).dropDuplicates(["node"]), "sets")
-    links = settle(alike(tested, sets, percent), "links")
-
-    # What pivots left apart: nodes of one group in different components.
-    roots = components(links)
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # Two nodes alone have met already.
+    counts = settle(sets.select(F.explode("found").alias("shingle")).groupBy("shingle").count().where("count > 1"), "shingles")
+    frequencies = [bitmap(counts.where(F.col("count") >= least), "shingle") for least in FREQUENCIES]
+    members = settle(signature_rows(sets, frequencies, percent), "members")
+
+    whole = F.struct("node", "n", "root", *SKETCH)
+    links, roots, placed = None, None, members.withColumn("root", F.col("node"))
+    for pivots in PIVOTS:
+        rank = F.xxhash64("node", F.pmod("signature", F.lit(pivots)))
+        groups = placed.groupBy("signature").agg(F.min_by(whole, rank).alias("other"), F.min("root").alias("least"), F.max("root").alias("most"))
+        found = settle(alike(candidates(placed, groups.where("least < most").select("signature", "other"), percent), sets, percent), "links")
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
+        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    # What pivots left apart; two nodes alone have met already.
     apart = placed.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("nodes"))
-    apart = apart.where("least < most and nodes > 2").select("signature")
-    left = settle(placed.join(apart, "signature"), "apart")
-    other = left.select("signature", F.col("node").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    rest = left.join(other, "signature").where("root < other_root").where(fits).select(*ordered(F.col("node"), F.col("other"))).distinct()
-    late = settle(alike(rest.join(tested, ["a", "b"], "left_anti"), sets, percent), "links")
+    left = settle(placed.join(apart.where("least < most and nodes > 2").select("signature"), "signature"), "apart")
+    late = settle(alike(candidates(left, left.select("signature", whole.alias("other")), percent), sets, percent), "links")
     return roots if late.isEmpty() else components(links.unionByName(late))
 
 
@@ -198,16 +239,11 @@ def linked_texts(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
 
     ``component_id`` is the smallest ``doc_id`` that links reach.
     """
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(text.as_py(), words) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(f) for f in found], pa.int64()), pa.array([node_of(f) if len(f) else None for f in found], pa.int64())],
-                ["doc_id", "n_shingles", "node"])
-
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = settle(docs.mapInArrow(sizes, "doc_id long, n_shingles long, node long"), "sizes")
-    placed = rows.join(link_nodes(docs, words, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    counts = settle(counted_shingles(docs, words).groupBy("shingle").count().where("count > 1").select("shingle"), "shingles")
+    rows = settle(shingle_sets(docs, words, percent, bitmap(counts, "shingle")), "sets")
+    sets = settle(rows.where("found is not null").select("node", "found").dropDuplicates(["node"]), "sets")
+    placed = rows.join(link_nodes(sets, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
