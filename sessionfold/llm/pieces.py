@@ -19,8 +19,10 @@ import heapq
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from sessionfold.llm.tables import read_table
 BLANK = "▁"
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BEST = 4
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 600_000
 COLUMNS = "doc_id long, ids binary, n_pieces long, scores array<double>, decoded string"
 
 
@@ -62,7 +64,7 @@ class Pieces:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.best: list[tuple[int, ...]] = []
-        self.values: list[tuple[float, float]] = []
+        self.best_scores, self.gaps = array("d"), array("d")
 
     def forward(self, part: str) -> tuple[list[float], list[float], list[int]]:
         """Best and second score to each position, and where the best piece there starts."""
@@ -140,7 +142,8 @@ class Pieces:
             cuts.append(at)
         self.known[part] = found = len(self.best)
         self.best.append(self.spell(part, cuts[::-1]))
-        self.values.append((best[-1], gap))
+        self.best_scores.append(best[-1])
+        self.gaps.append(gap)
         return found
 
     def encode(self, text: str, count: int) -> tuple[np.ndarray, list[float]]:
@@ -151,15 +154,18 @@ class Pieces:
             self.forget()
         parts = PART.findall(BLANK + text.replace(" ", BLANK))
         known = self.known
-        numbers = [known[p] if p in known else self.number(p) for p in parts]
-        scores, gaps = np.array([self.values[n] for n in numbers]).T
+        for part in set(parts).difference(known):
+            self.number(part)
+        numbers = list(map(known.__getitem__, parts))
+        at = np.array(numbers)
+        scores, gaps = np.frombuffer(self.best_scores)[at], np.frombuffer(self.gaps)[at]
         totals = [0.0]
         for k in np.argsort(gaps, kind="stable")[: count - 1].tolist():
             if gaps[k] < math.inf:
                 ways = [score - scores[k] for _, (score, _) in zip(range(count), self.segmentations(parts[k]))]
                 totals = sorted((a + b for a in totals for b in ways), reverse=True)[:count]
-        ids = [i for n in numbers for i in self.best[n]]
-        return np.array(ids, "<u4"), [float(scores.sum() + t) for t in totals]
+        ids = chain.from_iterable(map(self.best.__getitem__, numbers))
+        return np.fromiter(ids, "<u4"), [float(scores.sum() + t) for t in totals]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
