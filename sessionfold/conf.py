@@ -25,17 +25,14 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keep AES keys out of plan strings and event logs.
-    "spark.sql.redaction.string.regex": "(?i)(aes_(en|de)crypt|try_aes_decrypt)\\(.*",
+    "spark.sql.redaction.string.regex": "(?i)aes_?(en|de)crypt\\(.*",
 }
 
 
 def apply_job_conf(spark: SparkSession) -> SparkSession:
     """Set the SQL settings every job in this library assumes."""
     for k, v in JOB_CONF.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:  # static or unknown settings on older runtimes
-            pass
+        spark.conf.set(k, v)
     return spark
 
 

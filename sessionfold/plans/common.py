@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +34,23 @@ SAMPLE_CLOCK = dt.datetime(2024, 3, 15, 12, 0, 0, tzinfo=dt.timezone.utc)
 class JobSettings:
     """Parameters of the quote session job."""
 
+    cipher: Cipher
     key_field: str = "quoteId"
     gap_seconds: int = 300
-    lateness_seconds: int = 120
     protected: tuple[str, ...] = tuple(QUOTE_PII_FIELDS)
     rule_set: str | None = "quotes_default"
-    cipher: Cipher = field(default_factory=lambda: Cipher(SAMPLE_KEY, SAMPLE_IV))
-    clock: dt.datetime | None = SAMPLE_CLOCK
+    # The processing clock; the current time where it is None.
+    clock: dt.datetime | None = None
     bucket_seconds: int | None = None
 
     @property
     def lateness(self) -> int:
-        return self.lateness_seconds
+        """Allowed lateness in seconds: half the gap, two minutes at most."""
+        return min(self.gap_seconds // 2, 120)
+
+
+# What the sample tables were written with.
+SAMPLE_SETTINGS = JobSettings(Cipher(SAMPLE_KEY, SAMPLE_IV), clock=SAMPLE_CLOCK)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -176,10 +176,9 @@ def open_sessions_hourly(
     bounds = a.groupBy("quote_key", "session_start").agg(
         F.min("_t").alias("_s"), (F.max("_t") + F.lit(300 * MICROS)).alias("_e")
     )
-    grid = bounds.select(
-        "quote_key", "session_start",
-        F.explode(F.sequence(F.ceil(F.col("_s") / F.lit(hour)), F.ceil(F.col("_e") / F.lit(hour)) - 1)).alias("_h"),
-    )
+    first, last = F.ceil(F.col("_s") / F.lit(hour)), F.ceil(F.col("_e") / F.lit(hour)) - 1
+    # A session within one hour spans no boundary; a sequence would count down.
+    grid = bounds.where(first <= last).select("quote_key", "session_start", F.explode(F.sequence(first, last)).alias("_h"))
     w = Window.partitionBy("quote_key", "session_start").orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
     filled = grid.join(per_hour, ["quote_key", "session_start", "_h"], "left").withColumn(
         "_buf", F.sum(F.coalesce("_n", F.lit(0))).over(w)
