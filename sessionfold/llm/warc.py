@@ -77,9 +77,9 @@ def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = Non
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*[batch[c] for c in ("page_id", "url", "payload", "first")]):
-                member = record(*[x.as_py() for x in row], stamp)
-                yield pa.RecordBatch.from_arrays([pa.array([member])], ["member"])
+            rows = zip(*[batch[c] for c in ("page_id", "url", "payload", "first")])
+            members = [record(*[x.as_py() for x in row], stamp) for row in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
 
     placed = pages.join(revisits, (F.col("page_id") == F.col("revisit")) & (F.sha1("payload") == F.col("sha1")), "left")
     members = placed.select("page_id", "url", "payload", "first").mapInArrow(records, "member binary")
@@ -144,11 +144,12 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
             for path, length, start in zip(*[batch[c].to_pylist() for c in ("path", "length", "start")]):
                 store, name = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
                 with store.open_input_file(name) as file:
-                    for data in records_in(file, start, min(length, start + range_bytes)):
-                        yield pa.RecordBatch.from_pylist([parsed(data)], kinds)
+                    yield pa.RecordBatch.from_pylist([parsed(data) for data in records_in(file, start, min(length, start + range_bytes))], kinds)
 
     kinds = pa.schema([(c, pa.int64() if c in ("page_id", "refers_to", "payload_bytes") else pa.binary() if c == "payload" else pa.string()) for c in columns])
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORDS)
+    # A stated number of tasks, because Spark would merge these few small rows into one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
