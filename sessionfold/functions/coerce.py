@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sessionfold.functions.nested import ident, kind_sql, sql_string, value_text_sql
+from sessionfold.functions.jsonvals import ident, kind_sql, sql_string, value_text_sql
 from sessionfold.functions.text import WS_TRIM_RE
 
 # Decimal number text: sign, digits, optional fraction, optional exponent.

@@ -144,36 +144,3 @@ def ciphertext_length(n_bytes: int) -> int:
     """Characters of base64 ciphertext for a plaintext of ``n_bytes`` bytes."""
     padded = 16 * (n_bytes // 16 + 1)
     return 4 * -(-padded // 3)
-
-
-def _hex(b: bytes) -> str:
-    return "X'" + b.hex().upper() + "'"
-
-
-def encrypt_sql(text_sql: str, cipher: Cipher, charset_sql: str | None = None) -> str:
-    """SQL form of :func:`encrypt_text`, for generated expressions."""
-    cs = charset_sql or f"'{cipher.charset}'"
-    key, iv = _hex(cipher.key.encode("utf-8")), _hex(cipher.iv.encode("utf-8"))
-    return (
-        f"regexp_replace(base64(substring(aes_encrypt(encode({text_sql}, {cs}), {key}, 'CBC', 'PKCS', {iv}), 17)), "
-        f"'[\\\\r\\\\n]', '')"
-    )
-
-
-def decrypt_sql(text_sql: str, cipher: Cipher, charset_sql: str | None = None) -> str:
-    """SQL form of :func:`decrypt_text`, for generated expressions."""
-    cs = charset_sql or f"'{cipher.charset}'"
-    key, iv = _hex(cipher.key.encode("utf-8")), _hex(cipher.iv.encode("utf-8"))
-    cleaned = f"regexp_replace({text_sql}, '[\\\\r\\\\n ]', '')"
-    raw = f"try_to_binary({cleaned}, 'base64')"
-    n = f"(length({cleaned}) DIV 4 * 3 - (length({cleaned}) - length(replace({cleaned}, '=', ''))))"
-    ok = (
-        f"({cleaned} RLIKE '{BASE64_RE.replace(chr(92), chr(92) * 2)}' AND {n} > 0 "
-        f"AND {n} % 16 = 0)"
-    )
-    plain = f"try_aes_decrypt(concat({iv}, {raw}), {key}, 'CBC', 'PKCS')"
-    text = f"CASE WHEN {cs} = 'UTF-8' THEN make_valid_utf8(CAST({plain} AS STRING)) ELSE decode({plain}, {cs}) END"
-    return (
-        f"CASE WHEN {ok} THEN regexp_replace({text}, "
-        f"'[\\\\x{{0}}-\\\\x{{1F}}\\\\x{{FFFD}}]', '') END"
-    )

@@ -1,17 +1,10 @@
 """Rewrite JSON values at any depth through objects and arrays.
 
-Spark expressions cannot recurse, so the walk is unrolled to a fixed depth
-when the plan is built. Each level lists a container's children as
-``(k, v, a, t)`` - key (null in arrays), value, in-array flag and JSON type -
-rewrites the ones a rule matches, walks the containers among the rest, and
-rebuilds the container. Values nested deeper than the limit make the row
-fail (``raise_error``) rather than pass through unprocessed, so nothing
-escapes protection silently.
-
-The walk is generated as one SQL expression with higher-order functions
-(``transform``, ``aggregate``) and handed to Spark in a single call. Every
-level refers to the next one exactly once and binds intermediate results with
-a one-element ``transform``, so the expression grows linearly with depth.
+Spark expressions cannot recurse, and compact JSON text needs no recursion: in
+a flat list of its tokens, a value under a key follows that key, and any other
+value is an array element. So each value is decided on by itself and the one
+token before it, however deep it lies. Only a container that is replaced whole
+needs its closing bracket, which one pass over the tokens finds.
 """
 
 from __future__ import annotations
@@ -21,98 +14,101 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_DEPTH = 6
+# A string (a key with its colon), a number or word, or a single mark.
+TOKEN = r'"(?:[^"\\]++|\\.)*+":?|[-+.\w]++|[\[\]{},]'
+OPENING, CLOSING = ("{", "["), ("}", "]")
+NULL_LIKE = r'(?i)^(?:null|"(?: |\\[trn])*null(?: |\\[trn])*")$'
 
-# rule(k, v, a, t) -> (matches, replacement variant), all as SQL text.
-SqlRule = Callable[[str, str, str, str], tuple[str, str]]
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-def sql_string(s: str) -> str:
-    """A SQL string literal."""
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def is_key(token: Column) -> Column:
+    return F.endswith(token, F.lit(":"))
 
-def ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
 
-
-def kind_sql(x: str) -> str:
-    """JSON type of a variant expression as SQL (SQL NULL stays NULL)."""
-    return (
-        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) ELSE "
-        f"CASE substr(to_json({x}), 1, 1) WHEN '\"' THEN 'string' WHEN '{{' THEN 'object' "
-        f"WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' "
-        f"WHEN 'n' THEN 'null' ELSE 'number' END END"
+def join_containers(tokens: Column, keys: Column) -> Column:
+    """The tokens, with each container under one of ``keys`` joined to one token."""
+    zero = F.struct(
+        F.lit(0).alias("at"), F.lit(0).alias("since"), F.lit(0).alias("open"), F.lit(False).alias("named"),
+        F.array().cast("array<struct<since:int,until:int>>").alias("found"),
     )
 
+    def step(s: Column, token: Column) -> Column:
+        at, inside = s["at"] + 1, s["open"] > 0
+        opens, closes = token.isin(*OPENING), token.isin(*CLOSING)
+        still = F.when(inside, s["open"] + opens.cast("int") - closes.cast("int")).otherwise((s["named"] & opens).cast("int"))
+        ends = inside & closes & (s["open"] == 1)
+        return F.struct(
+            at.alias("at"), F.when(inside, s["since"]).otherwise(at).alias("since"), still.alias("open"),
+            (~inside & is_key(token) & F.array_contains(keys, token)).alias("named"),
+            F.when(ends, F.concat(s["found"], F.array(F.struct(s["since"].alias("since"), at.alias("until")))))
+            .otherwise(s["found"]).alias("found"),
+        )
 
-def value_text_sql(x: str) -> str:
-    """Text of a variant as destination STRING columns receive it."""
-    j = f"to_json({x})"
-    return (
-        f"CASE WHEN substr({j}, 1, 1) = '\"' THEN CAST({x} AS STRING) "
-        f"WHEN {j} = 'true' THEN 'True' WHEN {j} = 'false' THEN 'False' "
-        f"WHEN {j} = 'null' THEN CAST(NULL AS STRING) ELSE {j} END"
-    )
+    def cut(found: Column) -> Column:
+        def part(j: Column) -> Column:
+            since = F.coalesce(F.get(found, j - 1)["until"], F.lit(0)) + 1
+            own = F.get(found, j)
+            before = F.slice(tokens, since, F.coalesce(own["since"], F.size(tokens) + 1) - since)
+            whole = F.array_join(F.slice(tokens, own["since"], own["until"] - own["since"] + 1), "")
+            return F.concat(before, F.when(own.isNotNull(), F.array(whole)).otherwise(F.array().cast("array<string>")))
 
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(found)), part))
 
-def _children(v: str, is_obj: str, d: int) -> str:
-    e, x = f"e{d}", f"x{d}"
-    obj = (
-        f"transform(map_entries(try_cast({v} AS map<string,variant>)), {e} -> "
-        f"named_struct('k', {e}.key, 'v', {e}.value, 'a', false, 't', {kind_sql(e + '.value')}))"
-    )
-    arr = (
-        f"transform(try_cast({v} AS array<variant>), {x} -> "
-        f"named_struct('k', CAST(NULL AS STRING), 'v', {x}, 'a', true, 't', {kind_sql(x)}))"
-    )
-    return f"CASE WHEN {is_obj} THEN {obj} ELSE {arr} END"
-
-
-def _level(v: str, is_obj: str, rule: SqlRule, d: int) -> str:
-    """SQL for struct ``(v variant, n int)`` of a container at depth ``d``."""
-    c, kids, done, q, r, acc = (f"c{d}", f"kids{d}", f"done{d}", f"q{d}", f"r{d}", f"acc{d}")
-    hit, repl = rule(f"{c}.k", f"{c}.v", f"{c}.a", f"{c}.t")
-    if d > 1:
-        deeper = _level(f"{c}.v", f"{c}.t = 'object'", rule, d - 1)
-    else:
-        deeper = (
-            "named_struct('v', CAST(raise_error('JSON nesting deeper than the walk limit') AS variant), "
-            "'n', 0)"
-        )
-    step = (
-        f"CASE WHEN {hit} THEN named_struct('v', {repl}, 'n', 1) "
-        f"WHEN {c}.t IN ('object', 'array') THEN {deeper} "
-        f"ELSE named_struct('v', {c}.v, 'n', 0) END"
-    )
-    rebuild = (
-        f"named_struct('v', CASE WHEN {is_obj} THEN to_variant_object(map_from_arrays("
-        f"transform({kids}, {q} -> {q}.k), transform({done}, {r} -> {r}.v))) "
-        f"ELSE to_variant_object(transform({done}, {r} -> {r}.v)) END, "
-        f"'n', aggregate({done}, 0, ({acc}, {r}) -> {acc} + {r}.n))"
-    )
-    inner = f"element_at(transform(array(transform({kids}, {c} -> {step})), {done} -> {rebuild}), 1)"
-    return f"element_at(transform(array({_children(v, is_obj, d)}), {kids} -> {inner}), 1)"
+    under_key = F.filter(tokens, lambda t, i: t.isin(*OPENING) & F.array_contains(keys, F.get(tokens, i - 1)))
+    return F.when(F.size(under_key) == 0, tokens).otherwise(bound(F.aggregate(tokens, zero, step)["found"], cut))
 
 
-def walk_sql(v: str, rule: SqlRule, depth: int = DEFAULT_DEPTH) -> str:
-    """SQL for struct ``(v variant, n int)``: ``v`` with ``rule`` applied at
-    every depth, and how many values it replaced. A matched container is
-    replaced whole. A scalar ``v`` is returned unchanged with ``n = 0``."""
-    body = (
-        f"CASE WHEN t0 IN ('object', 'array') THEN {_level(v, "t0 = 'object'", rule, depth)} "
-        f"ELSE named_struct('v', {v}, 'n', CASE WHEN {v} IS NULL THEN CAST(NULL AS INT) ELSE 0 END) END"
-    )
-    return f"element_at(transform(array({kind_sql(v)}), t0 -> {body}), 1)"
+def replace_values(value: Column, tokens_of: Callable[[Column], Column], hit: Callable[[Column, Column], Column],
+                   new: Callable[[Column], Column]) -> Column:
+    """Struct ``(json, n, lost)``: the JSON text of a variant after replacement,
+    how many values were replaced, and for how many of them ``new`` gave null.
 
+    ``hit`` takes a token and the one before it; ``new`` gives JSON text. A
+    value that is no container stays as it is.
+    """
 
-def walk(column: str, rule: SqlRule, depth: int = DEFAULT_DEPTH) -> Column:
-    """:func:`walk_sql` over a named column, as a Column."""
-    return F.expr(walk_sql(ident(column), rule, depth))
+    def rewritten(tokens: Column) -> Column:
+        changes = F.transform(tokens, lambda t, i: F.when(hit(t, F.get(tokens, i - 1)), F.array(new(t))))
+        return bound(changes, lambda c: F.struct(
+            F.array_join(F.zip_with(tokens, c, lambda t, x: F.when(x.isNull(), t).otherwise(F.coalesce(x[0], F.lit("null")))), "").alias("json"),
+            F.size(F.filter(c, lambda x: x.isNotNull())).alias("n"),
+            F.size(F.filter(c, lambda x: x.isNotNull() & x[0].isNull())).alias("lost"),
+        ))
 
+    def whole(json: Column) -> Column:
+        same = F.struct(json.alias("json"), F.when(json.isNotNull(), 0).alias("n"), F.lit(0).alias("lost"))
+        return F.when(F.substring(json, 1, 1).isin(*OPENING), bound(tokens_of(F.regexp_extract_all(json, F.lit(TOKEN), 0)), rewritten)).otherwise(same)
 
-def null_to_empty_rule(k: str, v: str, a: str, t: str) -> tuple[str, str]:
+    return bound(F.to_json(value), whole)
+
+
+def nulls_to_empty(value: Column) -> Column:
     """JSON null, and strings that trimmed and lower-cased are 'null', become ''."""
-    trimmed = f"lower(regexp_replace(CAST({v} AS STRING), '^[ \\\\t\\\\r\\\\n]+|[ \\\\t\\\\r\\\\n]+$', ''))"
-    hit = f"({t} = 'null' OR ({t} = 'string' AND {trimmed} = 'null'))"
-    return hit, "CAST('' AS variant)"
+    return replace_values(value, lambda tokens: tokens, lambda t, before: t.rlike(NULL_LIKE), lambda t: F.lit('""'))
+
+
+def change_named(value: Column, names: Column, action: Callable[[Column], Column]) -> Column:
+    """Apply ``action`` to the text of values under the given keys and of all
+    scalar array elements; nulls stay. The result becomes a JSON string, or
+    null where it is null."""
+
+    def text(token: Column) -> Column:
+        return (
+            F.when(F.startswith(token, F.lit('"')), F.parse_json(token).cast("string"))
+            .when(token == "true", F.lit("True")).when(token == "false", F.lit("False")).otherwise(token)
+        )
+
+    def with_keys(keys: Column) -> Column:
+        def hit(token: Column, before: Column) -> Column:
+            is_value = ~is_key(token) & ~token.isin(*OPENING, *CLOSING, ",", "null")
+            return is_value & (~is_key(before) | F.array_contains(keys, before))
+
+        return replace_values(value, lambda tokens: bound(tokens, lambda t: join_containers(t, keys)), hit,
+                              lambda t: F.to_json(action(text(t)).cast("variant")))
+
+    written = F.transform(F.coalesce(names, F.array().cast("array<string>")), lambda n: F.concat(F.to_json(n.cast("variant")), F.lit(":")))
+    return bound(written, with_keys)

@@ -10,15 +10,13 @@ would expose them. Nulls stay null; objects inside arrays are walked.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionfold.functions import crypto
-from sessionfold.functions.nested import DEFAULT_DEPTH, SqlRule, ident, sql_string, value_text_sql, walk_sql
-
-SCALARS = "('string', 'number', 'boolean')"
+from sessionfold.functions.nested import change_named
 
 # Field names the quote job protects by default.
 QUOTE_PII_FIELDS = [
@@ -38,65 +36,18 @@ def check_field_names(names: Sequence[str]) -> list[str]:
     return out
 
 
-def names_sql(names: Sequence[str]) -> Callable[[str], str]:
-    """Membership test of a key in a fixed list of names."""
-    if not names:
-        return lambda k: "false"
-    listed = ", ".join(sql_string(n) for n in names)
-    return lambda k: f"coalesce({k} IN ({listed}), false)"
-
-
-def names_column_sql(column: str) -> Callable[[str], str]:
-    """Membership test of a key in a per-row ``array<string>`` column."""
-    return lambda k: f"coalesce(array_contains({ident(column)}, {k}), false)"
-
-
-def name_rule(is_named: Callable[[str], str], action: Callable[[str], str]) -> SqlRule:
-    """Named non-null values and scalar array elements get ``action`` applied
-    to their text; the result is stored as a JSON string."""
-
-    def rule(k: str, v: str, a: str, t: str) -> tuple[str, str]:
-        hit = f"((NOT {a} AND {is_named(k)} AND {t} <> 'null') OR ({a} AND {t} IN {SCALARS}))"
-        return hit, f"CAST({action(value_text_sql(v))} AS variant)"
-
-    return rule
-
-
-def encrypt_action(cipher: crypto.Cipher, charset_sql: str | None = None) -> Callable[[str], str]:
-    return lambda text: crypto.encrypt_sql(text, cipher, charset_sql)
-
-
-def decrypt_action(cipher: crypto.Cipher, charset_sql: str | None = None) -> Callable[[str], str]:
-    return lambda text: crypto.decrypt_sql(text, cipher, charset_sql)
-
-
-def protect_column(
-    column: str, names: Sequence[str], cipher: crypto.Cipher, depth: int = DEFAULT_DEPTH
-) -> Column:
-    """Struct ``(v, n)``: the JSON value in ``column`` with the named fields
+def protect_value(value: Column, names: Sequence[str], cipher: crypto.Cipher) -> Column:
+    """Struct ``(json, n, lost)``: the JSON text of a value with the named fields
     encrypted at any depth, and how many values were encrypted."""
-    rule = name_rule(names_sql(check_field_names(names)), encrypt_action(cipher))
-    return F.expr(walk_sql(ident(column), rule, depth))
+    listed = F.array(*[F.lit(n) for n in check_field_names(names)]).cast("array<string>")
+    return change_named(value, listed, lambda text: crypto.encrypt_text(text, cipher))
 
 
 def protect_object_fields(
-    df: DataFrame, obj_column: str, names: Sequence[str], cipher: crypto.Cipher,
-    out: str = "_protected", depth: int = DEFAULT_DEPTH,
+    df: DataFrame, obj_column: str, names: Sequence[str], cipher: crypto.Cipher, out: str = "_protected"
 ) -> DataFrame:
     """Add ``out``: the ``map<string, variant>`` column with every value
     protected. A named top-level field is encrypted whole, other values are
     walked. One walk covers all fields of the row."""
-    rule = name_rule(names_sql(check_field_names(names)), encrypt_action(cipher))
-    packed = df.withColumn("_walk_in", F.to_variant_object(F.col(obj_column)))
-    walked = walk_sql(ident("_walk_in"), rule, depth)
-    return packed.withColumn(out, F.expr(f"try_cast(({walked}).v AS map<string,variant>)")).drop("_walk_in")
-
-
-def encrypt_columns(df: DataFrame, columns: Sequence[str], cipher: crypto.Cipher) -> DataFrame:
-    """Encrypt flat text columns in place; nulls stay null."""
-    return df.withColumns({c: crypto.encrypt_text(F.col(c), cipher) for c in columns})
-
-
-def decrypt_columns(df: DataFrame, columns: Sequence[str], cipher: crypto.Cipher) -> DataFrame:
-    """Strictly decrypt flat text columns in place; failures give null."""
-    return df.withColumns({c: crypto.decrypt_text(F.col(c), cipher) for c in columns})
+    walked = protect_value(F.to_variant_object(F.col(obj_column)), names, cipher)
+    return df.withColumn(out, F.parse_json(walked["json"]).cast("map<string,variant>"))

@@ -19,7 +19,8 @@ per-bucket summary is windowed by key:
    whatever the data volume), this decides whether the bucket's first event
    starts a session and which start is carried into the bucket.
 3. The bucket summary joins back on ``(key, bucket)``; the events side keeps
-   the partitioning of step 1, so only the small summary moves.
+   the partitioning of step 1, so only the small summary moves. Both sides
+   read that one shuffle, so events are read and decoded once.
 
 The result is exactly the sequential definition, and the largest task holds
 one key's events for one bucket.
@@ -48,13 +49,19 @@ def assign_sessions(
     ``prev_gap_us`` is the pause since the key's previous event in
     microseconds, null for the first event of a session chain (a key's very
     first event) and for events after a gap. With ``drop_copies``, events
-    equal in ``order_id`` and time count once.
+    equal in ``order_id`` and time count once. All columns of ``events`` are
+    shuffled, so select the needed ones first.
     """
     gap = int(round(gap_seconds * MICROS))
     bucket = int((bucket_seconds or max(DEFAULT_BUCKET_SECONDS, gap_seconds)) * MICROS)
 
     t = F.unix_micros(F.col(ts))
     df = events.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
+    # Both uses of the events below start from this one exchange: the generator
+    # keeps Catalyst from pruning them apart, and the filter, which the join below
+    # implies, stands on both sides. So events are read once.
+    carried_along = [F.col(f"`{c}`") for c in df.columns if c not in (key, "_b")]
+    df = df.where(F.col(key).isNotNull() & F.col("_b").isNotNull()).repartition(key, "_b").select(key, "_b", F.inline(F.array(F.struct(*carried_along))))
     w = Window.partitionBy(key, "_b").orderBy("_t", order_id)
     df = df.withColumn("_pt", F.lag("_t").over(w)).withColumn("_pid", F.lag(order_id).over(w))
     if drop_copies:
@@ -91,16 +98,3 @@ def assign_sessions(
     return df.withColumn("session_start", F.timestamp_micros(start)).withColumn(
         "prev_gap_us", F.when(prev.isNotNull() & (F.col("_t") - prev < gap), F.col("_t") - prev)
     ).drop("_b", "_pt", "_pid", "_flag", "_inner", "_entry", "_bprev")
-
-
-def session_bounds(gap_seconds: float) -> list[Column]:
-    """Aggregates giving a session's bounds and size from assigned events."""
-    return [
-        F.min("_t").alias("_first_us"),
-        F.max("_t").alias("_last_us"),
-        F.count(F.lit(1)).alias("n_messages"),
-    ]
-
-
-def session_end(last_us: Column, gap_seconds: float) -> Column:
-    return F.timestamp_micros(last_us + F.lit(int(round(gap_seconds * MICROS))))

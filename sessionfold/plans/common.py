@@ -95,7 +95,7 @@ def sessions_of(valid: DataFrame, gap_seconds: float = 300, bucket_seconds: int
 
 def session_table(valid: DataFrame, gap_seconds: float = 300, bucket_seconds: int | None = None) -> DataFrame:
     """One row per session: bounds, size, first and last message."""
-    assigned = sessions_of(valid, gap_seconds, bucket_seconds)
+    assigned = sessions_of(valid.select("msg_id", "publish_time", "quote_key"), gap_seconds, bucket_seconds)
     gap_us = int(round(gap_seconds * 1_000_000))
     return assigned.groupBy("quote_key", "session_start").agg(
         F.max("_t").alias("_last"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionfold.functions.jsonvals import sorted_keys
-from sessionfold.functions.nested import null_to_empty_rule, walk
+from sessionfold.functions.nested import nulls_to_empty as without_nulls
 from sessionfold.functions.text import repair_json, repair_json_literal, unwrap_reason, unwrap_text, unwrap_was_base64
 from sessionfold.operators.barrier import materialize
 from sessionfold.operators.decode import decode_messages
@@ -75,8 +75,8 @@ def nulls_to_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Every null and null-like string at any depth of each parsed object
     rewritten as the empty string, with the number of values replaced."""
     d = decoded_once(spark, folder).where(F.col("obj").isNotNull()).select("msg_id", "value")
-    w = materialize(d.select("msg_id", walk("value", null_to_empty_rule).alias("w")))
-    return w.select("msg_id", F.to_json("w.v").alias("cleaned"), F.col("w.n").alias("n_replaced"))
+    w = materialize(d.select("msg_id", without_nulls(F.col("value")).alias("w")))
+    return w.select("msg_id", F.col("w.json").alias("cleaned"), F.col("w.n").alias("n_replaced"))
 
 
 def key_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,18 +32,19 @@ def valid_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessionize(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
     """Inactivity sessions per quote: bounds, size, first and last message."""
-    t = session_table(valid_events(spark, folder).drop("obj"), gap_seconds)
+    t = session_table(valid_events(spark, folder), gap_seconds)
     return t.select("quote_key", "session_start", "session_end", "n_messages", "first_msg_id", "last_msg_id")
 
 
-def _assigned(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
-    return sessions_of(valid_events(spark, folder), gap_seconds)
+def _assigned(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Messages with their sessions, and those of their ``columns`` beside time and key."""
+    return sessions_of(valid_events(spark, folder).select("msg_id", "publish_time", "quote_key", *columns))
 
 
 def merge_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest non-empty value per session and destination field."""
     fields = [f for f in merge_fields(targets(spark, folder))]
-    long = merge_long(_assigned(spark, folder), ["quote_key", "session_start"], fields=fields)
+    long = merge_long(_assigned(spark, folder, "obj"), ["quote_key", "session_start"], fields=fields)
     return long.select(
         "quote_key", "session_start", "field", F.to_json("value").alias("value"),
         F.when(F.col("value").isNotNull(), F.col("from_id")).alias("from_msg_id"),
@@ -52,7 +53,7 @@ def merge_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_latest_dynamic(spark: SparkSession, folder: str) -> DataFrame:
     """The same merge over every top-level field, with no target schema."""
-    long = merge_long(_assigned(spark, folder), ["quote_key", "session_start"])
+    long = merge_long(_assigned(spark, folder, "obj"), ["quote_key", "session_start"])
     objs = merged_objects(long, ["quote_key", "session_start"])
     return objs.select(
         "quote_key", "session_start",
@@ -63,7 +64,7 @@ def merge_latest_dynamic(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty merged sessions with their key and UTC window bounds."""
-    assigned = _assigned(spark, folder)
+    assigned = _assigned(spark, folder, "obj")
     long = merge_long(assigned, ["quote_key", "session_start"])
     filled = long.groupBy("quote_key", "session_start").agg(
         F.count(F.when(F.col("value").isNotNull() & ~F.is_variant_null("value"), 1)).cast("int").alias("n_fields_filled")
@@ -107,7 +108,7 @@ def _sweep_row(valid: DataFrame, gap: int) -> DataFrame:
 
 def session_gap_sweep(spark: SparkSession, folder: str, gaps=GAP_SWEEP) -> DataFrame:
     """Sessions, keys and session shape under several inactivity gaps."""
-    valid = valid_events(spark, folder).drop("obj")
+    valid = valid_events(spark, folder)
     out = None
     for g in gaps:
         row = _sweep_row(valid, g)
@@ -118,7 +119,7 @@ def session_gap_sweep(spark: SparkSession, folder: str, gaps=GAP_SWEEP) -> DataF
 
 def session_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions by size in powers of two: 1, 2-3, 4-7, ..."""
-    t = session_table(valid_events(spark, folder).drop("obj"), 300)
+    t = session_table(valid_events(spark, folder), 300)
     exp = F.floor(F.log2(F.col("n_messages").cast("double")) + F.lit(1e-9)).cast("int")
     low = F.pow(F.lit(2.0), exp).cast("bigint")
     b = t.select(low.alias("bucket_low"), "n_messages", "quote_key")
@@ -131,7 +132,7 @@ def session_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_sessions(spark: SparkSession, folder: str, min_seconds: int = 3600) -> DataFrame:
     """Sessions open longer than an hour, with their longest pause."""
-    t = session_table(valid_events(spark, folder).drop("obj"), 300)
+    t = session_table(valid_events(spark, folder), 300)
     dur = (F.unix_micros("last_time") - F.unix_micros("session_start")) / F.lit(float(MICROS))
     return t.where(dur > min_seconds).select(
         "quote_key", "session_start", dur.alias("duration_seconds"), "n_messages",
@@ -142,7 +143,7 @@ def long_sessions(spark: SparkSession, folder: str, min_seconds: int = 3600) ->
 def approx_session_duration_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of session duration and size (1% rank error at
     the default accuracy), with the exact session count."""
-    t = session_table(valid_events(spark, folder).drop("obj"), 300)
+    t = session_table(valid_events(spark, folder), 300)
     dur = (F.unix_micros("last_time") - F.unix_micros("session_start")) / F.lit(float(MICROS))
     q = [0.5, 0.9, 0.99]
     a = t.agg(

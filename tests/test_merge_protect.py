@@ -4,9 +4,9 @@ import json
 from pyspark.sql import functions as F
 
 from sessionfold.functions import crypto
-from sessionfold.functions.nested import null_to_empty_rule, walk
+from sessionfold.functions.nested import nulls_to_empty
 from sessionfold.operators.merge import latest_fields, merge_long
-from sessionfold.operators.protect import protect_column
+from sessionfold.operators.protect import protect_value
 from sessionfold.operators.sessions import assign_sessions
 
 T0 = dt.datetime(2024, 1, 1)
@@ -51,7 +51,7 @@ def test_long_merge_reports_source(spark):
 
 def _protect(spark, doc, names):
     df = spark.createDataFrame([(doc,)], "j string").select(F.parse_json("j").alias("v"))
-    r = df.select(protect_column("v", names, CIPHER).alias("w")).select(F.to_json("w.v").alias("p"), "w.n").first()
+    r = df.select(protect_value(F.col("v"), names, CIPHER).alias("w")).select(F.col("w.json").alias("p"), "w.n").first()
     return json.loads(r.p), r.n
 
 
@@ -72,10 +72,27 @@ def test_protect_nested_cases(spark):
 def test_nulls_to_empty_is_idempotent(spark):
     df = spark.createDataFrame([('{"a":null,"b":[null," Null "],"c":0,"d":{"e":"nullcy","f":"null"}}',)], "j string")
     df = df.select(F.parse_json("j").alias("v"))
-    once = df.select(walk("v", null_to_empty_rule).alias("w")).select(F.col("w.v").alias("v"), F.col("w.n").alias("n"))
+    once = df.select(nulls_to_empty(F.col("v")).alias("w")).select("w.*")
     r = once.first()
-    assert json.loads(once.select(F.to_json("v")).first()[0]) == {
-        "a": "", "b": ["", ""], "c": 0, "d": {"e": "nullcy", "f": ""}}
+    assert json.loads(r.json) == {"a": "", "b": ["", ""], "c": 0, "d": {"e": "nullcy", "f": ""}}
     assert r.n == 4
-    twice = once.select(walk("v", null_to_empty_rule).alias("w")).select("w.n").first()[0]
-    assert twice == 0
+    assert once.select(nulls_to_empty(F.parse_json("json")).alias("w")).first().w.n == 0
+
+
+def test_any_depth(spark):
+    """Fifty objects and arrays in each other."""
+    def nested(inner):
+        for k in range(25):
+            inner = {"d": [inner, {"k": k}]}
+        return inner
+
+    doc = nested({"email": "a@b.example", "x": None})
+    assert _protect(spark, json.dumps(doc), ["email"]) == (nested({"email": _e(spark, "a@b.example"), "x": None}), 1)
+    r = spark.range(1).select(nulls_to_empty(F.parse_json(F.lit(json.dumps(doc)))).alias("w")).first().w
+    assert (json.loads(r.json), r.n) == (nested({"email": "a@b.example", "x": ""}), 1)
+
+
+def test_containers_under_names(spark):
+    got, n = _protect(spark, '{"a":1,"email":{"b":[1,{"email":"x"}]},"c":{"email":[],"q\\"}:":"y:"},"z":[]}', ["email"])
+    assert got == {"a": 1, "email": _e(spark, '{"b":[1,{"email":"x"}]}'), "c": {"email": _e(spark, "[]"), 'q"}:': "y:"}, "z": []}
+    assert n == 2

@@ -65,3 +65,13 @@ def test_order_and_partitioning_do_not_matter(spark):
 def test_copies_count_once(spark):
     rows = [("a", T0, 1), ("a", T0, 1), ("a", T0 + dt.timedelta(seconds=10), 2)]
     assert _sessions(spark, rows, drop_copies=True) == [("a", T0, 2)]
+
+
+def test_events_are_read_once(spark, tmp_path):
+    path = str(tmp_path / "events")
+    spark.range(100).selectExpr("id % 7 AS k", "timestamp_seconds(id * 100) AS ts", "id").write.parquet(path)
+    a = assign_sessions(spark.read.parquet(path), "k", "ts", "id", 300).groupBy("k", "session_start").count()
+    a.collect()
+    final = a._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
+    assert "ReusedExchange" in final
