@@ -22,7 +22,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ BLANK = "▁"
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BEST = 4
 REMEMBERED_PARTS = 600_000
-COLUMNS = "doc_id long, ids binary, n_pieces long, scores array<double>, decoded string"
+COLUMNS = "doc_id long, ids binary, n_pieces long, scores array<double>, next_ids array<binary>, decoded string"
 
 
 class Pieces:
@@ -65,6 +66,7 @@ class Pieces:
         self.known: dict[str, int] = {}
         self.best: list[tuple[int, ...]] = []
         self.best_scores, self.gaps = array("d"), array("d")
+        self.others: dict[tuple[int, int], list[tuple[float, np.ndarray]]] = {}
 
     def forward(self, part: str) -> tuple[list[float], list[float], list[int]]:
         """Best and second score to each position, and where the best piece there starts."""
@@ -146,10 +148,20 @@ class Pieces:
         self.gaps.append(gap)
         return found
 
-    def encode(self, text: str, count: int) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation, and the scores of the ``count`` best."""
+    def next_ways(self, part: str, count: int) -> list[tuple[float, np.ndarray]]:
+        """What the ``count`` segmentations after the best cost (as a negative number), and their ids."""
+        own = self.known[part]
+        if (own, count) not in self.others:
+            spelled = ((score, self.spell(part, cuts)) for score, cuts in self.segmentations(part))
+            # Of equally good ones the search may meet another first.
+            after = islice((way for way in spelled if way[1] != self.best[own]), count)
+            self.others[own, count] = [(min(score - self.best_scores[own], 0.0), np.array(ids, "<u4")) for score, ids in after]
+        return self.others[own, count]
+
+    def encode(self, text: str, count: int) -> tuple[list[np.ndarray], list[float]]:
+        """Ids and scores of the ``count`` best segmentations, best first."""
         if not text:
-            return np.zeros(0, "<u4"), []
+            return [], []
         if len(self.best) >= REMEMBERED_PARTS:
             self.forget()
         parts = PART.findall(BLANK + text.replace(" ", BLANK))
@@ -159,13 +171,22 @@ class Pieces:
         numbers = list(map(known.__getitem__, parts))
         at = np.array(numbers)
         scores, gaps = np.frombuffer(self.best_scores)[at], np.frombuffer(self.gaps)[at]
-        totals = [0.0]
+        # Each segmentation as its cost and the parts in which it differs from the best.
+        found = [(0.0, {})]
         for k in np.argsort(gaps, kind="stable")[: count - 1].tolist():
             if gaps[k] < math.inf:
-                ways = [score - scores[k] for _, (score, _) in zip(range(count), self.segmentations(parts[k]))]
-                totals = sorted((a + b for a in totals for b in ways), reverse=True)[:count]
-        ids = chain.from_iterable(map(self.best.__getitem__, numbers))
-        return np.fromiter(ids, "<u4"), [float(scores.sum() + t) for t in totals]
+                changed = [(cost + more, {**own, k: ids}) for cost, own in found for more, ids in self.next_ways(parts[k], count - 1)]
+                found = sorted(found + changed, key=itemgetter(0), reverse=True)[:count]
+        best = np.fromiter(chain.from_iterable(map(self.best.__getitem__, numbers)), "<u4")
+        ends = np.cumsum([len(self.best[n]) for n in numbers]) if len(found) > 1 else []
+        ways = []
+        for _, own in found:
+            pieces, done = [], 0
+            for k in sorted(own):
+                pieces += [best[done : ends[k] - len(self.best[numbers[k]])], own[k]]
+                done = ends[k]
+            ways.append(np.concatenate([*pieces, best[done:]]))
+        return ways, [float(scores.sum() + cost) for cost, _ in found]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
@@ -179,9 +200,10 @@ def pieces_of(model: bytes) -> Pieces:
 
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, count: int = BEST) -> DataFrame:
-    """``ids`` (little-endian 32-bit numbers) of each text and the scores of its best segmentations.
+    """``ids`` (little-endian 32-bit numbers) of each text's best segmentation.
 
-    ``decoded`` is the text as decoded from ``ids``. ``tokenizer_dir`` holds
+    ``next_ids`` are those of the segmentations after it, ``count - 1`` at most,
+    and ``scores`` the scores of all, best first. ``decoded`` is the text as decoded from ``ids``. ``tokenizer_dir`` holds
     ``piece_bpe_32k.model``; TOKENIZER_DIR by default.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -190,16 +212,19 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, count: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model)
         for batch in batches:
-            found = [pieces.encode(text.as_py() or "", count) for text in batch["text"]]
+            ways, scores = zip(*(pieces.encode(text.as_py() or "", count) for text in batch["text"])) if len(batch) else ((), ())
+            best = [own[0] if own else np.zeros(0, "<u4") for own in ways]
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([ids.tobytes() for ids, _ in found], pa.binary()), pa.array([len(ids) for ids, _ in found], pa.int64()),
-                pa.array([scores for _, scores in found], pa.list_(pa.float64())), pa.array([pieces.decode(ids.tolist()) for ids, _ in found], pa.string()),
-            ], ["doc_id", "ids", "n_pieces", "scores", "decoded"])
+                batch["doc_id"], pa.array([ids.tobytes() for ids in best], pa.binary()), pa.array([len(ids) for ids in best], pa.int64()),
+                pa.array(scores, pa.list_(pa.float64())), pa.array([[ids.tobytes() for ids in own[1:]] for own in ways], pa.list_(pa.binary())),
+                pa.array([pieces.decode(ids.tolist()) for ids in best], pa.string()),
+            ], ["doc_id", "ids", "n_pieces", "scores", "next_ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, COLUMNS)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of every document: a checksum of the best, and the scores of the next."""
+    """Pieces of every document: checksums and scores of its best segmentations."""
     return encode_texts(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "scores", F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "scores",
+        F.transform("next_ids", F.crc32).alias("next_ids_crc32"), F.sha2("decoded", 256).alias("decoded_sha256"))
