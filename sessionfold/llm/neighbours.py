@@ -8,8 +8,9 @@ how far its projections would have to move to land there. The candidates of
 all tables are merged and ranked by their exact inner product.
 
 Queries meet all vectors block by block: each task hashes one block of vectors
-and answers one block of queries, so its memory is bounded, equal vectors may
-fill any share of the table, and only the nearest of each block are merged.
+and answers one block of queries, so its memory is bounded, and only the nearest
+of each block are merged. Equal vectors are hashed and ranked as one, so they may
+fill any share of the table without keeping a query from other buckets.
 
 Vectors that are null, empty, all zero, or hold nulls, NaN or infinities take
 no part, nor do rows without an id. A query meets vectors of its own length.
@@ -32,21 +33,22 @@ TABLES = 6
 HASHES = 4
 # Width of an interval, in standard deviations of the projections.
 INTERVAL = 2.0
-# A query stops visiting a table's buckets at this share of the block.
+# A query visits a table's buckets up to this share of the block's rows, and of its distinct vectors.
 VISITED = 0.18
 
 
 class HashTable:
-    """Vectors of one block by the intervals of their projections."""
+    """Distinct vectors of one block, and how many rows hold each, by the intervals of their projections."""
 
-    def __init__(self, vectors: np.ndarray, random: np.random.Generator):
+    def __init__(self, vectors: np.ndarray, rows: np.ndarray, random: np.random.Generator):
         self.lines = random.standard_normal((vectors.shape[1], HASHES))
         projected = vectors @ self.lines
-        self.width = INTERVAL * max(projected.std(), 1e-12)
+        self.width = INTERVAL * max(np.repeat(projected, rows, axis=0).std(), 1e-12)
         self.shift = random.uniform(0, self.width, HASHES)
         codes = np.floor((projected + self.shift) / self.width).astype(np.int64)
-        self.buckets, of, self.sizes = np.unique(codes, axis=0, return_inverse=True, return_counts=True)
+        self.buckets, of, kinds = np.unique(codes, axis=0, return_inverse=True, return_counts=True)
         self.bucket_of = of.ravel()
+        self.shares = [kinds / len(vectors), np.bincount(self.bucket_of, rows) / rows.sum()]
 
     def candidates(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the vectors of the buckets it visits, as flags."""
@@ -56,9 +58,9 @@ class HashTable:
             low = self.buckets[None, :, k] - at[:, k, None]
             cost += np.maximum(np.maximum(low, -low - 1), 0) ** 2
         order = np.argsort(cost, axis=1)
-        before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        before = np.minimum(*(np.cumsum(share[order], axis=1) - share[order] for share in self.shares))
         visits = np.zeros(cost.shape, np.bool_)
-        np.put_along_axis(visits, order, before < VISITED * len(self.bucket_of), axis=1)
+        np.put_along_axis(visits, order, before < VISITED, axis=1)
         return visits[:, self.bucket_of]
 
 
@@ -68,27 +70,40 @@ def even_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
+def distinct(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector once, and which of them every row holds."""
+    rows = np.ascontiguousarray(vectors + 0.0)  # no negative zeros
+    _, first, of = np.unique(rows.view(f"V{rows.itemsize * rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    return rows[first], of
+
+
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int):
     """For each query: ids and inner products of the nearest vectors found."""
     random = np.random.default_rng(7)
+    vectors, of = distinct(vectors)
     even = even_lengths(vectors)
-    tables = [HashTable(even, random) for _ in range(TABLES)]
+    members, sizes = np.argsort(of, kind="stable"), np.bincount(of)
+    tables = [HashTable(even, sizes, random) for _ in range(TABLES)]
     single, margin = vectors.astype(np.float32), 1e-5 * np.abs(vectors).sum(axis=1).max()
+    starts = np.cumsum(sizes) - sizes
     for start in range(0, len(queries), 256):
         own = queries[start : start + 256]
         pointing = np.column_stack([own / np.sqrt((own**2).sum(axis=1, keepdims=True)), np.zeros(len(own))])
         met = np.logical_or.reduce([table.candidates(pointing) for table in tables])
         for query_id, query, flags in zip(query_ids[start : start + 256], own, met):
-            found = np.flatnonzero(flags & (ids != query_id))
-            if len(found) < count:  # a small block: all of it
-                found = np.flatnonzero(ids != query_id)
-            if len(found) > count:  # keep all that rounding might still rank among the nearest
+            found = np.flatnonzero(flags)
+            if len(found) <= count:  # a small block: all of it
+                found = np.arange(len(vectors))
+            # One more than asked for, as the query's own row may be among them.
+            if len(found) > count + 1:  # keep all that rounding might still rank among the nearest
                 rough = single[found] @ query.astype(np.float32)
-                found = found[rough >= np.partition(rough, -count)[-count] - margin * np.abs(query).max()]
-            # A sum for each row, so that equal vectors have equal products.
-            products = (vectors[found] * query).sum(axis=1)
-            best = np.lexsort((ids[found], -products))[:count]
-            yield query_id, ids[found[best]], products[best]
+                found = found[rough >= np.partition(rough, -count - 1)[-count - 1] - margin * np.abs(query).max()]
+            products = np.repeat((vectors[found] * query).sum(axis=1), sizes[found])
+            rows = np.concatenate([members[starts[k] : starts[k] + sizes[k]] for k in found])
+            others = ids[rows] != query_id
+            rows, products = rows[others], products[others]
+            best = np.lexsort((ids[rows], -products))[:count]
+            yield query_id, ids[rows[best]], products[best]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
