@@ -2,7 +2,8 @@
 
 Each stage takes what the one before kept, as written to the shared folder:
 
-1. ``language``: documents without an identifiable language go;
+1. ``language``: documents without letters go, and those mostly in scripts that
+   no learned language writes;
 2. ``near_copies``: of documents that copy each other, the one with the
    smallest id stays;
 3. ``secrets``: secrets that look live are masked in the text;
@@ -33,8 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train(docs)
     if not model.languages:
         return docs
-    rows = docs.select(F.struct("*").alias("row"), language_column(docs["text"], model)["lang"].alias("found"))
-    return rows.where(F.col("found") != UNKNOWN).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), language_column(docs["text"], model).alias("found"))
+    return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.unwritten") <= 0.5)).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

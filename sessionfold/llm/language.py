@@ -5,7 +5,8 @@ languages that were seen writing it; hashed letter four-grams score it for
 each candidate; a Viterbi pass with a penalty for every switch then labels the
 words, so that spans of one language inside another are found without single
 words flickering. A text's language is the one with the most letters, and its
-score is that language's share of all letters.
+score is that language's share of all letters. ``unwritten`` is the share of
+letters in scripts that no learned language writes: they tell no language.
 
 The model learns from all labelled rows: it is a table of counts for each
 four-gram bucket and language, so its size does not depend on the input.
@@ -137,8 +138,8 @@ def train(labelled: DataFrame) -> LanguageModel:
 
 
 def word_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, ...]:
-    """For each word: its text, start and end there, and a score for each language."""
-    parts, before = [], 0
+    """For each word: its text, start and end there, letters in scripts of no language, and a score for each language."""
+    parts, before, foreign = [], 0, ~model.writes.any(axis=1)
     for chunk in chunks(texts):
         lengths = np.array([len(t) + 1 for t in chunk])
         starts = np.cumsum(lengths) - lengths
@@ -151,10 +152,10 @@ def word_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, ...
             scores = np.where(allowed, scores, np.where(allowed.any(axis=1, keepdims=True), np.float32(-1000), np.float32(0)))
             owner = np.searchsorted(starts, at[first], side="right") - 1
             end = at[np.append(first[1:], len(at)) - 1] + 1
-            parts.append((owner + before, at[first] - starts[owner], end - starts[owner], scores))
+            parts.append((owner + before, at[first] - starts[owner], end - starts[owner], np.add.reduceat(foreign[scripts].astype(np.int64), first), scores))
         before += len(chunk)
     if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(model.languages)), np.float32)
+        return *(np.zeros(0, np.int64) for _ in range(4)), np.zeros((0, len(model.languages)), np.float32)
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -187,9 +188,9 @@ SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string
 
 
 def identify(texts: list[str | None], model: LanguageModel) -> pa.StructArray:
-    """Language, score and labelled spans of each text."""
+    """Language, score, labelled spans and share of unwritten scripts of each text."""
     n, names = len(texts), np.array([*model.languages, UNKNOWN], object)
-    owner, start, end, scores = word_scores([t or "" for t in texts], model) if model.languages else word_scores([], model)
+    owner, start, end, foreign, scores = word_scores([t or "" for t in texts], model) if model.languages else word_scores([], model)
     labels = best_labels(owner, scores, n)
     width = max(1, len(model.languages))
     letters = np.bincount(owner * width + labels, weights=end - start, minlength=n * width).reshape(n, width)
@@ -201,14 +202,15 @@ def identify(texts: list[str | None], model: LanguageModel) -> pa.StructArray:
         [pa.array(start[opens].astype(np.int32)), pa.array(end[closes].astype(np.int32)), pa.array(names[labels[opens]], pa.string())], fields=list(SPAN))
     bounds = pa.array(np.searchsorted(owner[opens], np.arange(n + 1)).astype(np.int32))
     return pa.StructArray.from_arrays(
-        [pa.array(names[best], pa.string()), pa.array(letters.max(axis=1) / np.maximum(total, 1)), pa.ListArray.from_arrays(bounds, spans)],
-        ["lang", "score", "spans"])
+        [pa.array(names[best], pa.string()), pa.array(letters.max(axis=1) / np.maximum(total, 1)), pa.ListArray.from_arrays(bounds, spans),
+         pa.array(np.bincount(owner, weights=foreign, minlength=n) / np.maximum(total, 1))],
+        ["lang", "score", "spans", "unwritten"])
 
 
 def language_column(text: Column, model: LanguageModel) -> Column:
-    """Column of ``struct<lang,score,spans>`` for a column of texts."""
+    """Column of ``struct<lang,score,spans,unwritten>`` for a column of texts."""
 
-    @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>")
+    @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>,unwritten:double>")
     def language(texts: pa.Array) -> pa.Array:
         return identify(texts.to_pylist(), model)
 
