@@ -3,9 +3,12 @@
 import base64
 import datetime as dt
 import json
+import random
+import re
 
 from sessionfold.functions.crypto import Cipher, encrypt_text
 from sessionfold.plans.protection import protect_conversations
+from sessionfold.plans.reports import received_before_max
 from sessionfold.plans.sessions import open_sessions_hourly
 from pyspark.sql import functions as F
 
@@ -25,6 +28,19 @@ def test_sessions_are_open_only_at_hours_they_span(spark, tmp_path):
     assert opened == [(1, 1), (1, 1)]
 
 
+def test_running_maximum_crosses_days_without_one_task_for_all_seconds(spark):
+    random.seed(5)
+    rows = [(i, utc(0, 0) + dt.timedelta(seconds=random.randrange(4 * 86400) // 7200 * 7200 + i % 3), random.randrange(1000)) for i in range(200)]
+    found = received_before_max(spark.createDataFrame(rows, "id long, at timestamp, value long"), "value", "at", "id")
+    wanted, greatest = {}, None
+    for i, _, value in sorted(rows, key=lambda row: (row[1], row[0])):
+        wanted[i] = greatest
+        greatest = value if greatest is None else max(greatest, value)
+    assert {r.id: r.max_before for r in found.collect()} == wanted
+    # Windows over seconds have a partition before their order.
+    assert not re.search(r"windowspecdefinition\(_rb#\d+L? ASC", found._jdf.queryExecution().analyzed().toString())
+
+
 def test_turns_keep_null_members(spark, tmp_path):
     rows = [(1, None, None, None), (1, 2, "user", "hi")]
     spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").write.parquet(str(tmp_path / "conversations.parquet"))
