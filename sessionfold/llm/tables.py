@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from sessionfold.conf import new_run_dir
 
 
+# What a Python task is handed at once. Without this bound it is 10,000 rows, however long.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """The same rows; Python functions of this session get them in batches of bounded size."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
