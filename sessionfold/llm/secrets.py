@@ -8,8 +8,9 @@ then also found where nothing marks them as secret: such spans have the kind
 
 All steps are Spark expressions. Texts without a candidate are neither written
 nor shuffled. Values are compared by hash, and occurrences are reduced to
-distinct owners and repositories before they meet, so a secret that a third of
-all rows repeat stays a few rows for each task.
+distinct owners and repositories before they are counted. The counts then go back
+to every occurrence; where a third of all rows repeat one secret, Spark's
+adaptive skew join divides its rows among tasks.
 
 A null text counts as empty, null owners and repositories count as one each,
 and repeated rows are each judged and returned.
@@ -17,7 +18,7 @@ and repeated rows are each judged and returned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionfold.llm.tables import read_table, settle
@@ -43,23 +44,16 @@ def matches(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
-def placed(text: Column, kind: str, whole: Column, pattern: str, group: int, least: int) -> Column:
-    """Matches as structs with code point positions; too short values dropped.
+def parts(text: Column, kind: str, whole: Column, pattern: str, group: int) -> Column:
+    """Matches as structs: length and value, and how much text lies before each since the last one.
 
-    Text between matches has its lengths from a split by the same pattern.
+    That text has its lengths from a split by the same pattern.
     """
     values = whole if group == 0 else matches(text, pattern, group)
-    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), whole.alias("whole"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>").alias("spans"))
-
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + part["gap"]
-        end = begin + F.length(part["whole"])
-        span = F.struct(F.lit(KINDS.index(kind)).alias("kind"), begin.alias("start"), end.alias("end"), part["value"].alias("value"))
-        kept = F.when(F.length(part["value"]) >= least, F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(F.coalesce(end, begin).alias("at"), kept.alias("spans"))
-
-    return F.when(F.size(whole) > 0, F.aggregate(parts, start, step)["spans"]).otherwise(start["spans"])
+    zipped = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), whole.alias("whole"), values.alias("value"))
+    found = F.transform(zipped, lambda part: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), part["gap"].alias("gap"), F.length(part["whole"]).alias("length"), part["value"].alias("value")))
+    return F.when(F.size(whole) > 0, F.filter(found, lambda part: part["length"].isNotNull())).otherwise(F.filter(found, lambda part: F.lit(False)))
 
 
 def with_candidates(docs: DataFrame, text: str) -> DataFrame:
@@ -73,8 +67,21 @@ def with_candidates(docs: DataFrame, text: str) -> DataFrame:
     bare = F.when(F.col("text").rlike("[0-9]"), whole[BARE]).otherwise(none)
     whole[BARE] = F.when(F.exists(bare, lambda v: v.rlike("[0-9]")), bare).otherwise(none)
     rows = materialize(rows.select("*", *[found.alias(f"whole_{kind}") for kind, found in whole.items()]))
-    spans = F.flatten(F.array(*[placed(F.col("text"), kind, F.col(f"whole_{kind}"), *rule) for kind, rule in patterns.items()]))
-    return rows.select("row", F.filter(spans, lambda s: (s["kind"] < KINDS.index(BARE)) | s["value"].rlike("[0-9]")).alias("found"))
+    found = F.flatten(F.array(*[parts(F.col("text"), kind, F.col(f"whole_{kind}"), pattern, group) for kind, (pattern, group, _) in patterns.items()]))
+    return rows.select("row", found.alias("found"))
+
+
+def placed(suspects: DataFrame) -> DataFrame:
+    """Every span of every row in code points, without values that are too short.
+
+    Starts are running sums over a row's matches of one kind, so the time grows with a text's length alone.
+    """
+    least = F.element_at(F.array(*[F.lit(n) for _, _, n in BASE_KINDS.values()], F.lit(16)), F.col("kind") + 1)
+    so_far = Window.partitionBy("row_no", "kind").orderBy("place")
+    spans = suspects.select("row_no", "owner", "repository", F.posexplode("found").alias("place", "s")).select("row_no", "owner", "repository", "place", "s.*")
+    spans = spans.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")).withColumn("start", F.col("end") - F.col("length"))
+    marked = F.col("kind") < KINDS.index(BARE)
+    return spans.where((F.length("value") >= least) & (marked | F.col("value").rlike("[0-9]")))
 
 
 def ownership(spans: DataFrame) -> DataFrame:
@@ -92,45 +99,43 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
 
     ``secrets`` is an array by start, then kind, of ``start``, ``kind``,
     ``end``, ``hidden_from`` (where the value itself begins), ``live``,
-    ``owners`` and ``repositories``.
+    ``owners``, ``repositories`` and ``shown_from`` (where the live ones before it end).
     """
     marked = with_candidates(docs, text)
     suspects = settle(marked.where(F.size("found") > 0).withColumn("row_no", F.monotonically_increasing_id()), "secrets")
-    spans = suspects.select("row_no", F.col(f"row.`{owner}`").alias("owner"), F.col(f"row.`{repository}`").alias("repository"), F.explode("found").alias("s")).select(
-        "row_no", "owner", "repository", "s.kind", "s.start", "s.end", (F.col("s.end") - F.length("s.value")).alias("hidden_from"),
-        F.sha2(F.rtrim(F.col("s.value"), F.lit(".=")), 256).alias("hash"), F.col("s.value").rlike("[0-9]").alias("digit"))
-    live = F.col("digit") & (F.col("owners") <= MOST_OWNERS)
-    secret = F.struct("start", "kind", "end", "hidden_from", live.alias("live"), "owners", "repositories")
-    judged = (
-        spans.join(ownership(spans), "hash")
-        .where((F.col("kind") < KINDS.index(BARE)) | (F.col("marked") & live))
-        .groupBy("row_no").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
-    )
-    kind = judged.schema["secrets"].dataType
-    none = F.array().cast(kind)
-    found = suspects.join(judged, "row_no", "left").select("row", F.coalesce(without_doubles(F.col("secrets")), none).alias("secrets"))
+    spans = placed(suspects.select("row_no", "found", F.col(f"row.`{owner}`").alias("owner"), F.col(f"row.`{repository}`").alias("repository"))).select(
+        "row_no", "owner", "repository", "kind", "start", "end", (F.col("end") - F.length("value")).alias("hidden_from"),
+        F.sha2(F.rtrim(F.col("value"), F.lit(".=")), 256).alias("hash"), F.col("value").rlike("[0-9]").alias("digit"))
+    judged = spans.join(ownership(spans), "hash").withColumn("live", F.col("digit") & (F.col("owners") <= MOST_OWNERS))
+    # Bare spans count if they are live, marked elsewhere, and not within a marked span here.
+    by_rule = F.col("kind") < KINDS.index(BARE)
+    own = Window.partitionBy("row_no")
+    covered = F.max(F.when(by_rule, F.col("end"))).over(own.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    judged = judged.where(by_rule | (F.col("marked") & F.col("live"))).withColumn("covered", covered).where(by_rule | F.col("covered").isNull() | (F.col("covered") < F.col("end")))
+    before = own.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    judged = judged.withColumn("shown_from", F.coalesce(F.max(F.when(F.col("live"), F.col("end"))).over(before), F.lit(0)))
+    secret = F.struct("start", "kind", "end", "hidden_from", "live", "owners", "repositories", "shown_from")
+    judged = judged.groupBy("row_no").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
+    none = F.array().cast(judged.schema["secrets"].dataType)
+    found = suspects.join(judged, "row_no", "left").select("row", F.coalesce("secrets", none).alias("secrets"))
     return found.unionByName(marked.where(F.size("found") == 0).select("row", none.alias("secrets")))
 
 
-def without_doubles(secrets: Column) -> Column:
-    """Leave out bare spans that lie in a marked one."""
-    bare = KINDS.index(BARE)
-    return F.filter(secrets, lambda s: (s["kind"] < bare) | ~F.exists(
-        secrets, lambda o: (o["kind"] < bare) & (o["start"] <= s["start"]) & (o["end"] >= s["end"])))
+def masked(text: Column, secrets: Column) -> Column:
+    """The text with the values of live secrets masked.
 
+    It is cut in a form with four bytes for each character, where every place is found at once.
+    """
+    live = F.filter(secrets, lambda s: s["live"] & (s["end"] > s["shown_from"]))
 
-def masked(text: Column, secrets: Column) -> Column:
-    """The text with the values of live secrets masked."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    def shown(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0))), "UTF-32")
 
-    def step(done: Column, s: Column) -> Column:
-        begin = F.greatest(s["hidden_from"], done["at"])
-        hidden = F.concat(done["out"], F.substring(text, done["at"] + 1, begin - done["at"]), F.lit(MASK))
-        return F.when(s["end"] > done["at"], F.struct(s["end"].alias("at"), hidden.alias("out"))).otherwise(done)
+    def without(wide: Column) -> Column:
+        kept = F.transform(live, lambda s: F.concat(shown(wide, s["shown_from"], s["hidden_from"]), F.lit(MASK)))
+        return F.concat(F.array_join(kept, ""), shown(wide, F.array_max(F.transform(live, lambda s: s["end"])), F.length(text)))
 
-    live = F.filter(secrets, lambda s: s["live"])
-    return F.when(F.size(live) > 0, F.aggregate(
-        live, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+    return F.when(F.size(live) > 0, F.get(F.transform(F.array(F.encode(text, "UTF-32")), without), F.lit(0))).otherwise(text)
 
 
 def joined(secrets: Column) -> Column:
