@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionfold.llm.tables import crc_fold, read_table
+from sessionfold.llm.tables import bound_batches, crc_fold, read_table
 
 UNKNOWN = "und"
 BUCKET_BITS = 17
@@ -122,7 +122,7 @@ def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from all rows of ``lang`` and ``text`` where neither is null."""
     rows = (
-        labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+        bound_batches(labelled).select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
         .mapInArrow(count_letters, "lang string, bucket int, n long")
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
         .toArrow()  # at most a row for each language and bucket
@@ -207,12 +207,17 @@ def identify(texts: list[str | None], model: LanguageModel) -> pa.StructArray:
         ["lang", "score", "spans", "unwritten"])
 
 
-def language_column(text: Column, model: LanguageModel) -> Column:
-    """Column of ``struct<lang,score,spans,unwritten>`` for a column of texts."""
+def language_column(text: Column, model: LanguageModel, with_spans: bool = True) -> Column:
+    """Column of ``struct<lang,score,spans,unwritten>`` for a column of texts; ``spans`` only if asked for."""
+    kept = [k for k in (0, 1, 2, 3) if with_spans or k != 2]
+    kinds = ("lang:string", "score:double", "spans:array<struct<start:int,end:int,lang:string>>", "unwritten:double")
 
-    @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>,unwritten:double>")
+    @F.arrow_udf(f"struct<{','.join(kinds[k] for k in kept)}>")
     def language(texts: pa.Array) -> pa.Array:
-        return identify(texts.to_pylist(), model)
+        # Word scores are held for one run of texts at a time.
+        found = [identify(run, model) for run in chunks([text or "" for text in texts.to_pylist()])]
+        parts = [pa.StructArray.from_arrays([own.field(k) for k in kept], [own.type[k].name for k in kept]) for own in found or [identify([], model)]]
+        return pa.concat_arrays(parts)
 
     return language(text)
 

@@ -9,7 +9,9 @@ differ from its best only in the N - 1 parts whose second way costs least, so
 only these are searched.
 
 The vocabulary's pieces stand in order of frequency; a piece's log-probability
-follows from its rank by Zipf's law. Characters without a piece are spelled in
+follows from its rank by Zipf's law. So the best segmentation is the likeliest
+one, which is seldom the one that the vocabulary's own merges give; both decode
+to the same text. Characters without a piece are spelled in
 bytes. A null or empty text has no pieces. A ``▁`` in a text decodes to a blank.
 """
 
@@ -31,12 +33,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionfold.llm.tables import read_table
+from sessionfold.llm.tables import bound_batches, read_table
 
 BLANK = "▁"
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BEST = 4
-REMEMBERED_PARTS = 600_000
+REMEMBERED_PARTS = 400_000
+# Characters encoded before results are handed on, unless a single text is longer.
+CHUNK_CHARS = 2_000_000
 COLUMNS = "doc_id long, ids binary, n_pieces long, scores array<double>, next_ids array<binary>, decoded string"
 
 
@@ -199,6 +203,18 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text, or single longer texts."""
+    for batch in batches:
+        ends = np.cumsum([len(text.as_py() or "") for text in batch["text"]])
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + CHUNK_CHARS, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, count: int = BEST) -> DataFrame:
     """``ids`` (little-endian 32-bit numbers) of each text's best segmentation.
 
@@ -211,7 +227,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, count: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model)
-        for batch in batches:
+        for batch in runs(batches):
             ways, scores = zip(*(pieces.encode(text.as_py() or "", count) for text in batch["text"])) if len(batch) else ((), ())
             best = [own[0] if own else np.zeros(0, "<u4") for own in ways]
             yield pa.RecordBatch.from_arrays([
@@ -220,7 +236,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, count: int =
                 pa.array([pieces.decode(ids.tolist()) for ids in best], pa.string()),
             ], ["doc_id", "ids", "n_pieces", "scores", "next_ids", "decoded"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, COLUMNS)
+    return bound_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, COLUMNS)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
