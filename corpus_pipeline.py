@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train(docs)
     if not model.languages:
         return docs
-    rows = docs.select(F.struct("*").alias("row"), language_column(docs["text"], model).alias("found"))
+    rows = docs.select(F.struct("*").alias("row"), language_column(docs["text"], model, with_spans=False).alias("found"))
     return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.unwritten") <= 0.5)).select("row.*")
 
 
