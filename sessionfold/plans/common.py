@@ -67,14 +67,9 @@ def stored_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_table(spark, table_path(folder, "quote_messages"))
 
 
-def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored message row, copies included, with decoding columns."""
-    return decode_messages(stored_messages(spark, folder))
-
-
 def decoded_once(spark: SparkSession, folder: str, literal_repair: bool = False) -> DataFrame:
     """One decoded row per msg_id, at its first receipt."""
-    return decode_messages(first_receipts(stored_messages(spark, folder)), literal_repair=literal_repair)
+    return first_receipts(decode_messages(stored_messages(spark, folder), literal_repair=literal_repair))
 
 
 def valid_once(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from sessionfold.functions.jsonvals import sorted_keys
 from sessionfold.functions.nested import nulls_to_empty as without_nulls
 from sessionfold.functions.text import repair_json, repair_json_literal, unwrap_reason, unwrap_text, unwrap_was_base64
 from sessionfold.operators.barrier import materialize
-from sessionfold.operators.decode import decode_messages
 from sessionfold.plans.common import decoded_once, stored_messages, targets, valid_once
 from sessionfold.sources.messages import as_job_messages, first_receipts
 from sessionfold.sources.tables import CONTROL_FIELDS
@@ -22,13 +21,13 @@ from sessionfold.sources.tables import CONTROL_FIELDS
 def unwrap_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each message body as text: strict UTF-8, base64-decoded once when it
     does not start with a brace; the reason when it cannot be decoded."""
-    m = first_receipts(stored_messages(spark, folder))
-    return materialize(m.select(
-        "msg_id",
+    unwrapped = materialize(stored_messages(spark, folder).select(
+        "msg_id", "received_at",
         unwrap_was_base64(F.col("payload")).alias("was_base64"),
         unwrap_text(F.col("payload")).alias("text"),
         unwrap_reason(F.col("payload")).alias("reason"),
     ))
+    return first_receipts(unwrapped).select("msg_id", "was_base64", "text", "reason")
 
 
 def repair_json_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,11 +169,6 @@ def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decode_table(messages: DataFrame) -> DataFrame:
-    """Decoding columns for any message table (used by the streaming jobs)."""
-    return decode_messages(messages)
-
-
 # Reference SQL (DuckDB, tables as views): one row per msg_id at its first
 # receipt, with the number of stored copies.
 DEDUPE_MESSAGES_SQL = """

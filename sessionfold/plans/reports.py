@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionfold.conf import new_run_dir
+from sessionfold.operators.order import received_before_max
 from sessionfold.plans.common import (
     decoded_once,
     read_table,
@@ -27,33 +28,6 @@ from sessionfold.sources.messages import first_receipts
 from sessionfold.sources.sinks import append_rows, read_destination
 
 MICROS = 1_000_000
-DAY_MICROS = 86_400 * MICROS
-
-
-def received_before_max(df: DataFrame, value: str, order_ts: str, order_id: str,
-                        bucket_seconds: int = 1) -> DataFrame:
-    """Add ``max_before``: the greatest ``value`` among rows strictly before
-    each row in ``(order_ts, order_id)`` order.
-
-    Rows are grouped into receipt-time buckets, and these into days. A running
-    max inside each bucket, one over the buckets of each day and one over the
-    days give the exact prefix maximum; only the last, with a row for each day,
-    is computed in one task.
-    """
-    b = bucket_seconds * MICROS
-    d = df.withColumn("_rb", F.floor(F.unix_micros(order_ts) / F.lit(b)))
-    w = Window.partitionBy("_rb").orderBy(order_ts, order_id).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.max(value).over(w))
-    day = F.floor(F.col("_rb") * F.lit(b) / F.lit(DAY_MICROS))
-    buckets = d.groupBy("_rb").agg(F.max(value).alias("_bmax")).withColumn("_day", day)
-    days = buckets.groupBy("_day").agg(F.max("_bmax").alias("_dmax"))
-    wd = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("_day", F.max("_dmax").over(wd).alias("_before"))
-    wb = Window.partitionBy("_day").orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_within", F.max("_bmax").over(wb)).join(days, "_day")
-    buckets = buckets.select("_rb", F.greatest("_within", "_before").alias("_carry"))
-    d = d.join(buckets, "_rb")
-    return d.withColumn("max_before", F.greatest("_in", "_carry")).drop("_rb", "_in", "_carry")
 
 
 def late_messages(spark: SparkSession, folder: str, gap_seconds: int = 300, lateness_seconds: int = 120) -> DataFrame:

@@ -59,16 +59,12 @@ def as_job_messages(messages: DataFrame) -> DataFrame:
 
 
 def first_receipts(messages: DataFrame) -> DataFrame:
-    """One row per msg_id: copies collapse to the first receipt.
+    """One row per msg_id, at its first receipt, with the number of copies.
 
-    Copies share payload, publish time and attributes, so only the receipt
-    time and the copy count need aggregating; ``any_value`` keeps the shared
-    columns without comparing payload bytes.
+    Copies share all columns but the receipt time, so any copy's will do. Decode
+    messages before this: then only the columns that a job needs are shuffled,
+    and never whole bodies.
     """
+    shared = [c for c in messages.columns if c not in ("msg_id", "received_at")]
     return messages.groupBy("msg_id").agg(
-        F.any_value("publish_time").alias("publish_time"),
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("payload").alias("payload"),
-        F.any_value("attributes").alias("attributes"),
-    )
+        F.min("received_at").alias("first_received_at"), F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in shared])

@@ -8,7 +8,7 @@ import re
 
 from sessionfold.functions.crypto import Cipher, encrypt_text
 from sessionfold.plans.protection import protect_conversations
-from sessionfold.plans.reports import received_before_max
+from sessionfold.operators.order import received_before_max
 from sessionfold.plans.sessions import open_sessions_hourly
 from pyspark.sql import functions as F
 
