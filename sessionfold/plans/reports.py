@@ -9,6 +9,8 @@ small per-bucket table, so no single task sees the whole stream.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from sessionfold.plans.common import (
     decoded_once,
     read_table,
     session_table,
+    sessions_of,
     stored_messages,
     targets,
     valid_once,
@@ -25,21 +28,47 @@ from sessionfold.plans.common import (
 from sessionfold.plans.decoding import unknown_field_pairs
 from sessionfold.plans.job import quote_sessions_batch
 from sessionfold.sources.messages import first_receipts
-from sessionfold.sources.sinks import append_rows, read_destination
+from sessionfold.sources.sinks import append_rows, read_destination, settled
 
 MICROS = 1_000_000
 
 
-def late_messages(spark: SparkSession, folder: str, gap_seconds: int = 300, lateness_seconds: int = 120) -> DataFrame:
-    """Valid messages a streaming run drops as too late: published more than
-    gap + lateness before the greatest publish time of the valid messages
-    received before them."""
-    v = valid_once(spark, folder).select("msg_id", "quote_key", "publish_time", F.col("first_received_at").alias("received_at"))
-    m = received_before_max(v, "publish_time", "received_at", "msg_id")
-    limit = F.col("publish_time") + F.make_interval(secs=F.lit(gap_seconds + lateness_seconds))
-    late = m.where(F.col("max_before").isNotNull() & (limit < F.col("max_before")))
+def received_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages at their first receipt: id, key and both times."""
+    return valid_once(spark, folder).select("msg_id", "quote_key", "publish_time", F.col("first_received_at").alias("received_at"))
+
+
+def late_of(valid: DataFrame, gap_seconds: int, lateness_seconds: int) -> DataFrame:
+    """Messages published more than gap + lateness before the greatest publish
+    time of the messages received before them."""
+    m = received_before_max(valid, "publish_time", "received_at", "msg_id")
     behind = (F.unix_micros("max_before") - F.unix_micros("publish_time")) / F.lit(float(MICROS))
-    return late.select("msg_id", "quote_key", "publish_time", "received_at", behind.alias("behind_seconds"))
+    return m.withColumn("behind_seconds", behind).where(F.col("behind_seconds") > gap_seconds + lateness_seconds).select(
+        "msg_id", "quote_key", "publish_time", "received_at", "behind_seconds")
+
+
+def late_messages(spark: SparkSession, folder: str, gap_seconds: int = 300, lateness_seconds: int = 120) -> DataFrame:
+    """Valid messages that a streaming run drops as too late."""
+    return late_of(received_valid(spark, folder), gap_seconds, lateness_seconds)
+
+
+def late_loss_by_gap(spark: SparkSession, folder: str, gaps: tuple[int, ...] = (60, 300, 1800)) -> DataFrame:
+    """What each inactivity gap costs in late messages and damaged sessions.
+
+    The allowed lateness is half the gap, two minutes at most.
+    """
+    valid, out = settled(received_valid(spark, folder), "received"), None
+    for gap in gaps:
+        lateness = min(gap // 2, 120)
+        late = late_of(valid, gap, lateness).select("msg_id", F.lit(1).alias("late"))
+        assigned = sessions_of(valid.select("msg_id", "publish_time", "quote_key"), gap).join(late, "msg_id", "left")
+        damaged = assigned.groupBy("quote_key", "session_start").agg(F.count("late").alias("late"), F.count(F.lit(1)).alias("all")).where("late > 0")
+        row = damaged.agg(
+            F.lit(gap).cast("int").alias("gap_seconds"), F.lit(lateness).cast("int").alias("lateness_seconds"),
+            F.coalesce(F.sum("late"), F.lit(0)).cast("long").alias("late_messages"), F.count_distinct("quote_key").alias("late_quotes"),
+            F.count(F.when(F.col("late") < F.col("all"), 1)).alias("cut_sessions"), F.count(F.when(F.col("late") == F.col("all"), 1)).alias("lost_sessions"))
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def approx_distinct_quotes_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,15 +99,17 @@ def approx_delivery_delay_quantiles(spark: SparkSession, folder: str, accuracy:
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Quote keys carrying more than a share of valid messages.
+    """Quote keys carrying more than a share of valid messages, in one pass.
 
-    Counts are exact (partial aggregation per key); the total is one scalar.
+    A sketch of bounded size counts the most frequent keys beside the total. Its
+    error, a few parts in ten thousand of the total, is far below the share, and
+    keys are reported from three quarters of the share on, so none is missed.
     """
-    counts = valid_once(spark, folder).groupBy("quote_key").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.where(F.col("_n") > F.lit(share * total)).select(
-        "quote_key", F.col("_n").cast("double").alias("approx_messages")
-    )
+    most = math.ceil(2 / share)
+    found = valid_once(spark, folder).agg(
+        F.count(F.lit(1)).alias("total"), F.call_function("approx_top_k", F.col("quote_key"), F.lit(most), F.lit(100 * most)).alias("top"))
+    return found.select("total", F.inline("top")).where(F.col("count") > 0.75 * share * F.col("total")).select(
+        F.col("item").alias("quote_key"), F.col("count").cast("double").alias("approx_messages"))
 
 
 def failed_fields_report(spark: SparkSession, folder: str) -> DataFrame:

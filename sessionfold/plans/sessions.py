@@ -18,7 +18,6 @@ from sessionfold.operators.merge import merge_long, merged_objects
 from sessionfold.operators.sessions import assign_sessions
 from sessionfold.plans.common import read_table, session_table, sessions_of, stored_messages, targets
 from sessionfold.operators.decode import decode_messages
-from sessionfold.sources.tables import CONTROL_FIELDS
 
 GAP_SWEEP = (300, 1800, 21600)
 MICROS = 1_000_000
@@ -245,10 +244,6 @@ def events_session_gap_counts(spark: SparkSession, folder: str, gaps=GAP_SWEEP)
     return out
 
 
-def control_free(obj):
-    return F.map_filter(obj, lambda k, v: ~k.isin(*CONTROL_FIELDS))
-
-
 # Reference SQL (DuckDB, tables as views): sessions per user under each gap,
 # a new session where the pause from the previous event is at least the gap.
 EVENTS_SESSION_GAP_COUNTS_SQL = """
