@@ -128,7 +128,7 @@ def decrypt_lenient(ct_text: Column, cipher: Cipher) -> Column:
     data = F.coalesce(strict, raw)
     return F.struct(
         _clean_decoded(data, cipher.charset).alias("plaintext"),
-        F.when(raw.isNotNull(), strict.isNotNull()).alias("padded_ok"),
+        strict.isNotNull().alias("padded_ok"),
     )
 
 

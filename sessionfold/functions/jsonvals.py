@@ -36,11 +36,6 @@ def as_object(v: Column) -> Column:
     return v.try_cast(OBJECT_MAP)
 
 
-def as_array(v: Column) -> Column:
-    """The value as ``array<variant>``, or null when it is not an array."""
-    return v.try_cast("array<variant>")
-
-
 def kind(v: Column) -> Column:
     """JSON type of a value: null, string, number, boolean, object or array.
 

@@ -41,23 +41,6 @@ def trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, WS_TRIM_RE, "")
 
 
-def unwrap_payload(payload: Column) -> Column:
-    """Decode a message body to text.
-
-    Returns a struct ``(was_base64, text, reason)``. The body must be strict
-    UTF-8 (``bad_utf8``) and not blank (``empty``). Text whose first non-blank
-    character is ``{`` is returned unchanged; anything else has its
-    non-alphabet characters (line breaks included) removed and is
-    base64-decoded once, requiring whole padded groups and UTF-8 inside
-    (``bad_base64``). ``reason`` is null exactly when ``text`` is not.
-    """
-    return F.struct(
-        unwrap_was_base64(payload).alias("was_base64"),
-        unwrap_text(payload).alias("text"),
-        unwrap_reason(payload).alias("reason"),
-    )
-
-
 def _unwrap_parts(payload: Column) -> dict[str, Column]:
     raw = payload.cast("string")
     cleaned = F.regexp_replace(raw, NON_BASE64_RE, "")

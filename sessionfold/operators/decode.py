@@ -79,8 +79,3 @@ def valid_events(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
-
-
-def without_control_fields(obj: Column, control: tuple[str, ...] = ("event", "timestamp")) -> Column:
-    """The object without the control fields (exact, case-sensitive names)."""
-    return F.map_filter(obj, lambda k, v: ~k.isin(*control))

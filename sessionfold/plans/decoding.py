@@ -101,12 +101,13 @@ def drop_control_fields(spark: SparkSession, folder: str) -> DataFrame:
     return v.select("msg_id", _without_control(keys).alias("field_names"), removed.alias("removed"))
 
 
-def _split_fields(spark: SparkSession, folder: str) -> DataFrame:
+def split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages with the names of fields that the destination has (``kept``) and lacks (``dropped``)."""
     known = [c.name for c in targets(spark, folder)]
     v = valid_once(spark, folder)
     names = _without_control(F.map_keys("obj"))
     return v.select(
-        "msg_id", "publish_time", "quote_key",
+        "msg_id", "publish_time", "first_received_at", "quote_key",
         F.filter(names, lambda k: k.isin(*known)).alias("kept"),
         F.filter(names, lambda k: ~k.isin(*known)).alias("dropped"),
     )
@@ -115,18 +116,12 @@ def _split_fields(spark: SparkSession, folder: str) -> DataFrame:
 def project_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid message's fields split into those the destination has and
     those it lacks (case-sensitive)."""
-    return _split_fields(spark, folder).select("msg_id", "kept", "dropped")
-
-
-def unknown_field_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """(message, field) pairs for fields the destination lacks."""
-    s = _split_fields(spark, folder)
-    return s.select("msg_id", "publish_time", "quote_key", F.explode("dropped").alias("field_name"))
+    return split_fields(spark, folder).select("msg_id", "kept", "dropped")
 
 
 def unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Schema drift: fields arriving in valid messages that the destination lacks."""
-    p = unknown_field_pairs(spark, folder)
+    p = split_fields(spark, folder).select("msg_id", "publish_time", "quote_key", F.explode("dropped").alias("field_name"))
     return p.groupBy("field_name").agg(
         F.count_distinct("msg_id").alias("messages"),
         F.count_distinct("quote_key").alias("quotes"),

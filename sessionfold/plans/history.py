@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionfold.functions import coerce
 from sessionfold.functions.jsonvals import is_null_token, kind, value_text
 from sessionfold.functions.text import trim_ws
+from sessionfold.operators.barrier import materialize
+from sessionfold.operators.conform import STAMP_ZONE
+from sessionfold.operators.decode import decode_messages
 from sessionfold.operators.merge import merge_long
 from sessionfold.operators.people import groups_by_shared_values
 from sessionfold.operators.sessions import DEFAULT_BUCKET_SECONDS, assign_sessions
-from sessionfold.plans.common import sessions_of, valid_once
+from sessionfold.plans.common import read_table, session_table, sessions_of, stored_messages, targets, valid_once
 from sessionfold.plans.job import quote_sessions_batch
 from sessionfold.plans.reports import late_messages
 from sessionfold.plans.sessions import valid_events
+from sessionfold.sources.messages import first_receipts
 from sessionfold.sources.sinks import settled
+from sessionfold.sources.tables import CONTROL_FIELDS, STAMP_COLUMN
 
 MICROS = 1_000_000
 VERSIONED = ["names", "email", "age", "premium", "accepted", "birthDate", "channel"]
@@ -122,3 +128,58 @@ def late_events_by_trigger(spark: SparkSession, folder: str, trigger: str = "hou
     behind = (F.unix_micros("seen_until") - F.unix_micros("publish_time")) / F.lit(float(MICROS))
     return valid.join(seen, "trigger_start").withColumn("behind_seconds", behind).where(F.col("behind_seconds") > gap_seconds + lateness_seconds).select(
         "msg_id", "quote_key", "publish_time", "received_at", "trigger_start", "seen_until", "behind_seconds")
+
+
+def accepted_offers(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """For each acceptance, the latest and the first offer of its quote so far.
+
+    ``messages`` has ``msg_id``, ``quote_key``, ``publish_time``, ``premium``
+    (null if none was offered) and ``accepted``. Offers are followed within time
+    buckets and carried from bucket to bucket, so a quote with very many of them is
+    no single task's work.
+    """
+    relevant = messages.where(F.col("premium").isNotNull() | F.col("accepted")).withColumn("_part", F.floor(F.unix_seconds("publish_time") / F.lit(bucket_seconds)))
+    offer = F.when(F.col("premium").isNotNull(), F.struct("publish_time", "msg_id", "premium"))
+    so_far = Window.partitionBy("quote_key", "_part").orderBy("publish_time", "msg_id")
+    here = relevant.select("*", *[change(offer).over(so_far).alias(name) for name, change in (("_first", F.min), ("_last", F.max), ("_n", F.count))])
+    before = Window.partitionBy("quote_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = relevant.groupBy("quote_key", "_part").agg(F.min(offer).alias("first"), F.max(offer).alias("last"), F.count(offer).alias("n"))
+    parts = parts.select("quote_key", "_part", F.min("first").over(before).alias("_first_before"), F.max("last").over(before).alias("_last_before"), F.sum("n").over(before).alias("_n_before"))
+    found = here.where("accepted").join(parts, ["quote_key", "_part"])
+    last, first = F.coalesce("_last", "_last_before"), F.coalesce("_first_before", "_first")
+    waited = (F.unix_micros("publish_time") - F.unix_micros(last["publish_time"])) / F.lit(float(MICROS))
+    return found.select(
+        "msg_id", "quote_key", F.col("publish_time").alias("accepted_at"), last["premium"].alias("premium"), last["publish_time"].alias("offered_at"),
+        first["premium"].alias("first_premium"), (F.col("_n") + F.coalesce("_n_before", F.lit(0))).alias("n_offers"), waited.alias("wait_seconds"))
+
+
+def accepted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which price each customer accepted, how long after its offer, and after how many offers."""
+    valid = decode_messages(stored_messages(spark, folder)).where(F.col("reason").isNull())
+    fields = materialize(valid.select("msg_id", "received_at", "publish_time", "quote_key", F.col("obj").getItem("premium").alias("p"), F.col("obj").getItem("accepted").alias("a")))
+    priced = coerce.converted(fields, "p", "NUMERIC", name="premium").drop("failed")
+    answered = coerce.converted(priced, "a", "BOOLEAN", name="accepted").select(
+        "msg_id", "received_at", "publish_time", "quote_key", "premium", F.coalesce("accepted", F.lit(False)).alias("accepted"))
+    return accepted_offers(first_receipts(answered))
+
+
+def last_before(rows: DataFrame, at: Column, events: DataFrame, ended: Column, key: str, value: Column) -> DataFrame:
+    """Rows with ``found``: the ``value`` of the last event of the same key that had ended by then."""
+    both = rows.select(key, at.alias("_at"), F.lit(1).alias("_kind"), F.struct("*").alias("row"), F.lit(None).cast(events.select(value).schema[0].dataType).alias("_value"))
+    both = both.unionByName(events.select(key, ended.alias("_at"), F.lit(0).alias("_kind"), value.alias("_value")), allowMissingColumns=True)
+    in_order = Window.partitionBy(key).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn("found", F.last("_value", ignorenulls=True).over(in_order)).where("_kind = 1").select("row.*", "found")
+
+
+def backfill_new_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows with the columns that the destination gained since, from the sessions they were written for."""
+    rows, columns = read_table(spark, folder, "quote_rows"), targets(spark, folder)
+    added = [c for c in columns if c.name not in rows.columns]
+    # No message field fills a control column.
+    filled = [c.name for c in added if c.name not in CONTROL_FIELDS]
+    ends = session_table(valid_events(spark, folder)).select(F.col("quote_key").alias("quoteId"), "session_start", "session_end")
+    sessions = quote_sessions_batch(spark, folder).select("quoteId", "session_start", *filled).join(ends, ["quoteId", "session_start"])
+    written = F.to_utc_timestamp(F.col(STAMP_COLUMN).cast("timestamp"), STAMP_ZONE)
+    found = last_before(rows, written, sessions, F.col("session_end"), "quoteId", F.struct("session_start", *filled))
+    new = {c.name: (F.col(f"found.{c.name}") if c.name in filled else F.lit(None)).cast(c.spark_type).alias(c.name) for c in added}
+    return settled(found.select(*[new.get(c.name, F.col(c.name)) for c in columns], F.col("found.session_start").alias("from_session")), "backfilled")

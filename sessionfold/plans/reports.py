@@ -25,7 +25,7 @@ from sessionfold.plans.common import (
     targets,
     valid_once,
 )
-from sessionfold.plans.decoding import unknown_field_pairs
+from sessionfold.plans.decoding import split_fields
 from sessionfold.plans.job import quote_sessions_batch
 from sessionfold.sources.messages import first_receipts
 from sessionfold.sources.sinks import append_rows, read_destination, settled
@@ -131,10 +131,13 @@ def failed_fields_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def schema_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Unknown fields per UTC day."""
-    p = unknown_field_pairs(spark, folder)
-    return p.groupBy(F.to_date("publish_time").alias("day"), "field_name").agg(
+def schema_drift_daily(spark: SparkSession, folder: str, lateness_seconds: int = 120) -> DataFrame:
+    """Unknown fields per UTC day, in messages that a streaming run with the given lateness keeps."""
+    fields = received_before_max(split_fields(spark, folder), "publish_time", "first_received_at", "msg_id")
+    day = F.to_date("publish_time")
+    closed = F.date_add(day, 1).cast("timestamp") + F.make_interval(secs=F.lit(lateness_seconds)) < F.col("max_before")
+    kept = fields.where(~F.coalesce(closed, F.lit(False)))
+    return kept.select(day.alias("day"), "msg_id", "quote_key", F.explode("dropped").alias("field_name")).groupBy("day", "field_name").agg(
         F.count_distinct("msg_id").alias("messages"), F.count_distinct("quote_key").alias("quotes")
     )
 

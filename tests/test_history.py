@@ -48,6 +48,20 @@ def test_next_step_crosses_parts_of_a_session(spark):
     assert [(r.step, r.next_step) for r in found.orderBy("msg_id").collect()] == [("a", "b"), ("b", "a"), ("a", "c"), ("c", None)]
 
 
+def test_acceptances_find_their_offers_across_parts(spark):
+    rows = [("q", 1, 5, None, True), ("q", 2, 10, 7, False), ("q", 3, 20, 8, False), ("q", 4, 90, None, True), ("q", 5, 200, 9, True), ("r", 6, 1, None, False)]
+    messages = spark.createDataFrame(rows, "quote_key string, msg_id long, at int, premium int, accepted boolean").withColumn("publish_time", F.timestamp_seconds("at"))
+    found = history.accepted_offers(messages, bucket_seconds=60).orderBy("msg_id").collect()
+    assert [(r.msg_id, r.premium, r.first_premium, r.n_offers, r.wait_seconds) for r in found] == [(1, None, None, 0, None), (4, 8, 7, 2, 70.0), (5, 9, 7, 3, 0.0)]
+
+
+def test_last_event_that_had_ended(spark):
+    rows = spark.createDataFrame([("q", 5, "a"), ("q", 9, "b"), ("q", 10, "c"), ("q", 10, "c"), ("r", 50, "d")], "key string, at int, name string")
+    events = spark.createDataFrame([("q", 9, 1), ("q", 10, 2), ("q", 60, 3)], "key string, ended int, n int")
+    found = history.last_before(rows, F.col("at"), events, F.col("ended"), "key", F.col("n"))
+    assert sorted((r.name, r.found) for r in found.where("found is not null").collect()) == [("b", 1), ("c", 2), ("c", 2)] and found.count() == 5
+
+
 def test_corrections_turn_streamed_sessions_into_those_of_all_messages(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     late = reports.late_messages(spark, folder)
