@@ -22,6 +22,9 @@ no comparison of all pairs. Each node carries a short parity sketch of its set,
 whose differing bits never outnumber the differing shingles: it rules out most
 pairs that only share a passage before their sets are read.
 
+Sets take more room than their texts, so they are never stored: each step that
+needs them makes them anew from the texts and moves only those it compares.
+
 Bitmaps of bounded size tell tasks which shingles are shared, frequent or
 wanted. A bit set too often costs time, never a link.
 
@@ -94,7 +97,7 @@ def levels(n: int, percent: int) -> range:
 def may_link(found: np.ndarray, shared: np.ndarray, percent: int) -> bool:
     """Whether a set has few enough lone shingles to link to another set."""
     n = len(found)
-    if 100 * n < percent * (n + 1):
+    if not n or 100 * n < percent * (n + 1):
         return False  # too small to link to any other set
     counted = found[: np.searchsorted(found, COUNTED)]
     return np.count_nonzero(among(shared, counted)) >= len(counted) - can_miss(n, percent)
@@ -146,26 +149,35 @@ def counted_shingles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "shingle long")
 
 
+def set_sizes(docs: DataFrame, words: int) -> DataFrame:
+    """Size and node of each text's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text.as_py(), words) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(map(len, found), pa.int64()), pa.array([node_of(x) if len(x) else None for x in found], pa.int64())],
+                ["doc_id", "n_shingles", "node"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int, shared: np.ndarray) -> DataFrame:
-    """Size and node of each text's set, and the set itself if it may link."""
+    """The sets that may link, with their nodes; equal sets of one task come once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, nodes, sets = [], [], []
+            nodes, sets = [], []
             for text in batch["text"]:
                 found = shingles(text.as_py(), words)
-                node = node_of(found) if len(found) else None
-                first = node is not None and node not in seen
-                sizes.append(len(found))
-                nodes.append(node)
-                sets.append(found.view(np.int64) if first and may_link(found, shared, percent) else None)
-                seen.add(node)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "found"])
+                if may_link(found, shared, percent) and (node := node_of(found)) not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    sets.append(found.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "found"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, found array<long>")
+    return docs.select("text").mapInArrow(run, "node long, found array<long>")
 
 
 def parity_sketch(found: np.ndarray) -> np.ndarray:
@@ -191,6 +203,10 @@ def signature_rows(sets: DataFrame, frequencies: list[np.ndarray], percent: int)
 
 def alike(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of candidate pairs ``a``, ``b``: those whose sets overlap enough."""
+    # Written first, so that Spark knows their size and moves few sets for few pairs.
+    left = settle(left, "candidates")
+    nodes = settle(left.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
+    sets = sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
     pairs = left.join(sets.select(F.col("node").alias("a"), F.col("found").alias("found_a")), "a")
     pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("found").alias("found_b")), "b")
     common = F.size(F.array_intersect("found_a", "found_b"))
@@ -215,7 +231,7 @@ def link_nodes(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` of all sets that link to another set."""
     counts = settle(sets.select(F.explode("found").alias("shingle")).groupBy("shingle").count().where("count > 1"), "shingles")
     frequencies = [bitmap(counts.where(F.col("count") >= least), "shingle") for least in FREQUENCIES]
-    members = settle(signature_rows(sets, frequencies, percent), "members")
+    members = settle(signature_rows(sets, frequencies, percent).distinct(), "members")
 
     whole = F.struct("node", "n", "root", *SKETCH)
     links, roots, placed = None, None, members.withColumn("root", F.col("node"))
@@ -241,9 +257,8 @@ def linked_texts(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = settle(counted_shingles(docs, words).groupBy("shingle").count().where("count > 1").select("shingle"), "shingles")
-    rows = settle(shingle_sets(docs, words, percent, bitmap(counts, "shingle")), "sets")
-    sets = settle(rows.where("found is not null").select("node", "found").dropDuplicates(["node"]), "sets")
-    placed = rows.join(link_nodes(sets, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sets = shingle_sets(docs, words, percent, bitmap(counts, "shingle"))
+    placed = set_sizes(docs, words).join(link_nodes(sets, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
