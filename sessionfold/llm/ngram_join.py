@@ -34,7 +34,7 @@ Repeated rows are returned each, in one component if they have words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from sessionfold.llm.components import components
 from sessionfold.llm.shingles import MULTIPLIER, shingles
-from sessionfold.llm.tables import read_table, settle
+from sessionfold.llm.tables import bound_batches, read_table, settle
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -132,8 +132,11 @@ def signatures(found: np.ndarray, frequencies: list[np.ndarray], percent: int) -
     return np.concatenate(out)
 
 
-def counted_shingles(docs: DataFrame, words: int) -> DataFrame:
-    """The counted shingles of all texts; equal sets of one task count once."""
+def shared_shingles(docs: DataFrame, words: int, counted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Of the shingles that ``counted`` takes from each set, those that come more than once, with their ``count``.
+
+    Equal sets of one task count once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -143,10 +146,11 @@ def counted_shingles(docs: DataFrame, words: int) -> DataFrame:
                 found = shingles(text.as_py(), words)
                 if len(found) and (node := node_of(found)) not in seen:
                     seen.add(node)
-                    held.append(found[: np.searchsorted(found, COUNTED)])
+                    held.append(counted(found))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(held).view(np.int64))], ["shingle"])
 
-    return docs.select("text").mapInArrow(run, "shingle long")
+    counts = docs.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
+    return settle(counts.where("count > 1"), "shingles")
 
 
 def set_sizes(docs: DataFrame, words: int) -> DataFrame:
@@ -227,9 +231,8 @@ def candidates(members: DataFrame, others: DataFrame, percent: int) -> DataFrame
     )
 
 
-def link_nodes(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``root`` of all sets that link to another set."""
-    counts = settle(sets.select(F.explode("found").alias("shingle")).groupBy("shingle").count().where("count > 1"), "shingles")
+def link_nodes(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all sets that link to another set; ``counts`` has their shared shingles."""
     frequencies = [bitmap(counts.where(F.col("count") >= least), "shingle") for least in FREQUENCIES]
     members = settle(signature_rows(sets, frequencies, percent).distinct(), "members")
 
@@ -255,10 +258,11 @@ def linked_texts(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
 
     ``component_id`` is the smallest ``doc_id`` that links reach.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = settle(counted_shingles(docs, words).groupBy("shingle").count().where("count > 1").select("shingle"), "shingles")
-    sets = shingle_sets(docs, words, percent, bitmap(counts, "shingle"))
-    placed = set_sizes(docs, words).join(link_nodes(sets, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    docs = bound_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    shared = bitmap(shared_shingles(docs, words, lambda found: found[: np.searchsorted(found, COUNTED)]), "shingle")
+    counts = shared_shingles(docs, words, lambda found: found if may_link(found, shared, percent) else found[:0])
+    sets = shingle_sets(docs, words, percent, shared)
+    placed = set_sizes(docs, words).join(link_nodes(sets, counts, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
