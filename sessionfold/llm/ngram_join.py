@@ -22,8 +22,8 @@ no comparison of all pairs. Each node carries a short parity sketch of its set,
 whose differing bits never outnumber the differing shingles: it rules out most
 pairs that only share a passage before their sets are read.
 
-Sets take more room than their texts, so they are never stored: each step that
-needs them makes them anew from the texts and moves only those it compares.
+Sets take more room than their texts, so they are never stored: only those to
+compare are made anew, from texts that a hash of each text finds.
 
 Bitmaps of bounded size tell tasks which shingles are shared, frequent or
 wanted. A bit set too often costs time, never a link.
@@ -154,32 +154,26 @@ def shared_shingles(docs: DataFrame, words: int, counted: Callable[[np.ndarray],
 
 
 def set_sizes(docs: DataFrame, words: int) -> DataFrame:
-    """Size and node of each text's set."""
+    """Size and node of each text's set, and the ``text_hash`` to find the text by."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text.as_py(), words) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, found), pa.int64()), pa.array([node_of(x) if len(x) else None for x in found], pa.int64())],
-                ["doc_id", "n_shingles", "node"])
+                [batch["doc_id"], pa.array(map(len, found), pa.int64()), pa.array([node_of(x) if len(x) else None for x in found], pa.int64()), batch["text_hash"]],
+                ["doc_id", "n_shingles", "node", "text_hash"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(run, "doc_id long, n_shingles long, node long, text_hash long")
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int, shared: np.ndarray) -> DataFrame:
-    """The sets that may link, with their nodes; equal sets of one task come once."""
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """The sets of texts that have words, with their nodes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            nodes, sets = [], []
-            for text in batch["text"]:
-                found = shingles(text.as_py(), words)
-                if may_link(found, shared, percent) and (node := node_of(found)) not in seen:
-                    seen.add(node)
-                    nodes.append(node)
-                    sets.append(found.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "found"])
+            sets = [found for text in batch["text"] if len(found := shingles(text.as_py(), words))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(node_of, sets), pa.int64()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["node", "found"])
 
     return docs.select("text").mapInArrow(run, "node long, found array<long>")
 
@@ -190,27 +184,34 @@ def parity_sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(classes, minlength=64 * SKETCH_WORDS) & 1).view(np.int64)
 
 
-def signature_rows(sets: DataFrame, frequencies: list[np.ndarray], percent: int) -> DataFrame:
-    """A row for each signature of each set."""
+def signature_rows(docs: DataFrame, words: int, percent: int, shared: np.ndarray, frequencies: list[np.ndarray]) -> DataFrame:
+    """A row for each signature of each set that may link; equal sets of one task come once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for node, found in zip(batch["node"].to_pylist(), batch["found"]):
-                found = found.values.to_numpy().view(np.uint64)
-                own = np.unique(signatures(np.sort(found), frequencies, percent))
+            for text in batch["text"]:
+                found = shingles(text.as_py(), words)
+                if not may_link(found, shared, percent) or (node := node_of(found)) in seen:
+                    continue
+                seen.add(node)
+                own = np.unique(signatures(found, frequencies, percent))
                 values = [node, len(found), *parity_sketch(found)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own.view(np.int64)), *[pa.array(np.full(len(own), x, np.int64)) for x in values]], ["signature", "node", "n", *SKETCH])
 
-    return sets.mapInArrow(run, "signature long, node long, n long, " + ", ".join(f"{c} long" for c in SKETCH))
+    return docs.select("text").mapInArrow(run, "signature long, node long, n long, " + ", ".join(f"{c} long" for c in SKETCH))
 
 
-def alike(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def alike(left: DataFrame, docs: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
     """Of candidate pairs ``a``, ``b``: those whose sets overlap enough."""
     # Written first, so that Spark knows their size and moves few sets for few pairs.
     left = settle(left, "candidates")
-    nodes = settle(left.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
-    sets = sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    nodes = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # One text of each node is enough, and only these are made into sets again.
+    wanted = settle(sizes.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash"), "candidates")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash", "left_semi")
+    sets = shingle_sets(texts, words).dropDuplicates(["node"])
     pairs = left.join(sets.select(F.col("node").alias("a"), F.col("found").alias("found_a")), "a")
     pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("found").alias("found_b")), "b")
     common = F.size(F.array_intersect("found_a", "found_b"))
@@ -231,17 +232,17 @@ def candidates(members: DataFrame, others: DataFrame, percent: int) -> DataFrame
     )
 
 
-def link_nodes(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+def link_nodes(docs: DataFrame, sizes: DataFrame, words: int, percent: int, shared: np.ndarray, counts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all sets that link to another set; ``counts`` has their shared shingles."""
     frequencies = [bitmap(counts.where(F.col("count") >= least), "shingle") for least in FREQUENCIES]
-    members = settle(signature_rows(sets, frequencies, percent).distinct(), "members")
+    members = settle(signature_rows(docs, words, percent, shared, frequencies).distinct(), "members")
 
     whole = F.struct("node", "n", "root", *SKETCH)
     links, roots, placed = None, None, members.withColumn("root", F.col("node"))
     for pivots in PIVOTS:
         rank = F.xxhash64("node", F.pmod("signature", F.lit(pivots)))
         groups = placed.groupBy("signature").agg(F.min_by(whole, rank).alias("other"), F.min("root").alias("least"), F.max("root").alias("most"))
-        found = settle(alike(candidates(placed, groups.where("least < most").select("signature", "other"), percent), sets, percent), "links")
+        found = settle(alike(candidates(placed, groups.where("least < most").select("signature", "other"), percent), docs, sizes, words, percent), "links")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -249,7 +250,7 @@ def link_nodes(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     # What pivots left apart; two nodes alone have met already.
     apart = placed.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("nodes"))
     left = settle(placed.join(apart.where("least < most and nodes > 2").select("signature"), "signature"), "apart")
-    late = settle(alike(candidates(left, left.select("signature", whole.alias("other")), percent), sets, percent), "links")
+    late = settle(alike(candidates(left, left.select("signature", whole.alias("other")), percent), docs, sizes, words, percent), "links")
     return roots if late.isEmpty() else components(links.unionByName(late))
 
 
@@ -261,8 +262,8 @@ def linked_texts(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     docs = bound_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     shared = bitmap(shared_shingles(docs, words, lambda found: found[: np.searchsorted(found, COUNTED)]), "shingle")
     counts = shared_shingles(docs, words, lambda found: found if may_link(found, shared, percent) else found[:0])
-    sets = shingle_sets(docs, words, percent, shared)
-    placed = set_sizes(docs, words).join(link_nodes(sets, counts, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = settle(set_sizes(docs, words), "sizes")
+    placed = sizes.join(link_nodes(docs, sizes, words, percent, shared, counts), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
