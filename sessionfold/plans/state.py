@@ -59,7 +59,7 @@ def upsert_quote_state(spark: SparkSession, folder: str) -> DataFrame:
     state = f"{new_run_dir(spark, 'state')}/rows"
     stored = read_table(spark, folder, "quote_rows")
     merge_into(state, states_of(stored, columns, F.col(STAMP_COLUMN).cast("timestamp"), from_sessions=False))
-    sessions = settled(quote_sessions_batch(spark, folder).withColumn("day", F.to_date("session_start")), "sessions")
+    sessions = settled(quote_sessions_batch(spark, folder).withColumn("day", F.to_date("session_start")), "sessions", by="day")
     for row in sessions.select("day").distinct().orderBy("day").collect():
         merge_into(state, states_of(sessions.where(F.col("day") == F.lit(row["day"])), columns, F.col("session_start"), from_sessions=True))
     return current(spark, state, list(columns))

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 
 from sessionfold.functions.crypto import Cipher, encrypt_text
 from sessionfold.plans import job, protection, reports, sessions, state
+from sessionfold.sources.sinks import settled
 
 COLUMNS = {"age": "long", "email": "string"}
 
 
+def test_one_day_of_settled_rows_is_read_alone(spark):
+    rows = settled(spark.createDataFrame([("q", "2024-03-01"), ("r", "2024-03-02")], "quoteId string, day string").withColumn("day", F.to_date("day")), "days", by="day")
+    assert rows.schema["day"].dataType.typeName() == "date"
+    one = rows.where(F.col("day") == F.lit(dt.date(2024, 3, 2)))
+    assert [r.quoteId for r in one.collect()] == ["r"]
+    assert "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().toString()
+
+
 def test_days_merge_in_any_order_and_twice(spark, tmp_path):
     # Made up: stored rows that tie, and sessions of two days.
     stored = spark.createDataFrame(
