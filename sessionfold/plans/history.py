@@ -14,9 +14,9 @@ from sessionfold.operators.decode import decode_messages
 from sessionfold.operators.merge import merge_long
 from sessionfold.operators.people import groups_by_shared_values
 from sessionfold.operators.sessions import DEFAULT_BUCKET_SECONDS, assign_sessions
-from sessionfold.plans.common import read_table, session_table, sessions_of, stored_messages, targets, valid_once
-from sessionfold.plans.job import quote_sessions_batch
-from sessionfold.plans.reports import late_messages
+from sessionfold.plans.common import SAMPLE_SETTINGS, read_table, session_table, sessions_of, stored_messages, targets, valid_once
+from sessionfold.plans.job import quote_sessions_batch, resolve_protected, session_rows
+from sessionfold.plans.reports import late_of, received_valid
 from sessionfold.plans.sessions import valid_events
 from sessionfold.sources.messages import first_receipts
 from sessionfold.sources.sinks import settled
@@ -53,9 +53,9 @@ def quote_versions(spark: SparkSession, folder: str) -> DataFrame:
 def link_quotes_by_person(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes of one person: those that share a document number, e-mail address or phone, at any distance."""
     events = settled(sessions_of(valid_events(spark, folder).select(
-        "msg_id", "publish_time", "quote_key", F.transform_values(F.map_filter("obj", lambda k, v: k.isin(*IDENTIFYING)), lambda k, v: F.to_json(v)).alias("obj"),
+        "msg_id", "publish_time", "quote_key", F.transform_values(F.map_filter("obj", lambda k, v: k.isin(*IDENTIFYING)), lambda k, v: F.to_json(v)).alias("fields"),
     )), "identifying-fields")
-    parsed = events.withColumn("obj", F.transform_values("obj", lambda k, v: F.parse_json(v)))
+    parsed = events.withColumn("obj", F.transform_values("fields", lambda k, v: F.parse_json(v)))
     merged = merge_long(parsed, ["quote_key", "session_start"], fields=IDENTIFYING).where(F.col("value").isNotNull())
     value = F.col("value")
     whole_number = (kind(value) == "number") & F.to_json(value).rlike(r"^-?\d+$")
@@ -99,9 +99,10 @@ def event_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_session_corrections(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
     """Sessions that late messages belong to, rebuilt with them, and the streamed sessions that each replaces."""
-    late = late_messages(spark, folder).select("msg_id", F.lit(True).alias("late"))
+    valid = settled(received_valid(spark, folder), "received")
+    late = late_of(valid, gap_seconds=300, lateness_seconds=120).select("msg_id", F.lit(True).alias("late"))
     session = ["quote_key", "session_start"]
-    assigned = sessions_of(valid_events(spark, folder).select("msg_id", "publish_time", "quote_key"), gap_seconds).join(late, "msg_id", "left")
+    assigned = sessions_of(valid.select("msg_id", "publish_time", "quote_key"), gap_seconds).join(late, "msg_id", "left")
     assigned = settled(assigned.select("msg_id", "publish_time", *session, "late"), "late-marks")
     hit = assigned.groupBy(*session).agg(F.count("late").alias("late_messages")).where("late_messages > 0")
     # Without its late messages a session can only fall into parts.
@@ -110,7 +111,10 @@ def late_session_corrections(spark: SparkSession, folder: str, gap_seconds: int
     replaced = parts.groupBy("quote_key", F.col("whole_start").alias("session_start")).agg(F.sort_array(F.collect_set("session_start")).alias("replaced_starts"))
     hit = hit.join(replaced, session, "left").withColumnRenamed("quote_key", "quoteId")
     none = F.array().cast("array<timestamp>")
-    rows = quote_sessions_batch(spark, folder)
+    # Whole sessions are left out, so the others stay as they are.
+    needed = assigned.join(hit.select(F.col("quoteId").alias("quote_key"), "session_start"), session, "left_semi").select("msg_id")
+    messages = stored_messages(spark, folder).join(needed, "msg_id", "left_semi")
+    rows = session_rows(messages, targets(spark, folder), SAMPLE_SETTINGS, resolve_protected(spark, folder, SAMPLE_SETTINGS))
     return rows.join(hit, ["quoteId", "session_start"]).select(
         *rows.columns, "late_messages", F.coalesce("replaced_starts", none).alias("replaced_starts"))
 
