@@ -207,12 +207,13 @@ def hot_keys_top(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     Per-key counts are partial aggregates; the top-k is taken over the
     per-key table, never over raw messages.
     """
-    valid = valid_once(spark, folder)
+    # Written, as it is read three times.
+    valid = settled(valid_once(spark, folder).select("msg_id", "publish_time", "quote_key"), "valid")
     counts = valid.groupBy("quote_key").agg(F.count(F.lit(1)).alias("messages"))
     total = counts.agg(F.sum("messages")).first()[0] or 0
     top = counts.orderBy(F.col("messages").desc(), F.col("quote_key").asc()).limit(k)
     sessions = session_table(
-        valid.select("msg_id", "publish_time", "quote_key").join(top.select("quote_key"), "quote_key", "left_semi"), 300
+        valid.join(top.select("quote_key"), "quote_key", "left_semi"), 300
     ).groupBy("quote_key").agg(F.count(F.lit(1)).alias("sessions"))
     w = Window.orderBy(F.col("messages").desc(), F.col("quote_key").asc())
     return top.join(sessions, "quote_key", "left").select(
