@@ -226,6 +226,7 @@ def hot_keys_top(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def key_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes whose key arrives both as a JSON number and as text."""
     d = decoded_once(spark, folder).where(F.col("quote_key").isNotNull())
+    d = settled(d.select("msg_id", "publish_time", "quote_key", "key_kind", "reason"), "keys")
     kinds = d.groupBy("quote_key").agg(
         F.count(F.when(F.col("key_kind") == "number", 1)).alias("number_messages"),
         F.count(F.when(F.col("key_kind") == "string", 1)).alias("string_messages"),

@@ -9,6 +9,7 @@ import re
 from sessionfold.functions.crypto import Cipher, encrypt_text
 from sessionfold.plans.protection import protect_conversations
 from sessionfold.operators.order import received_before_max
+from sessionfold.plans.reports import hot_keys_top, key_type_conflicts
 from sessionfold.plans.sessions import open_sessions_hourly
 from pyspark.sql import functions as F
 
@@ -28,6 +29,18 @@ def test_sessions_are_open_only_at_hours_they_span(spark, tmp_path):
     assert opened == [(1, 1), (1, 1)]
 
 
+def test_key_reports_decode_messages_once(spark, tmp_path):
+    # Made up: one quote whose key comes as text and as a number.
+    rows = [(i, utc(1, i), utc(1, i), json.dumps({"quoteId": key}).encode(), {"source": "web"}) for i, key in enumerate(["7", 7, "8"])]
+    spark.createDataFrame(rows, "msg_id bigint, publish_time timestamp, received_at timestamp, payload binary, attributes map<string,string>").write.parquet(
+        str(tmp_path / "quote_messages.parquet"))
+    top, conflicts = hot_keys_top(spark, str(tmp_path)), key_type_conflicts(spark, str(tmp_path))
+    assert [(r.quote_key, r.messages) for r in top.orderBy("rank").collect()] == [("7", 2), ("8", 1)]
+    assert [(r.quote_key, r.number_messages, r.string_messages) for r in conflicts.collect()] == [("7", 1, 1)]
+    # What was decoded is read from where it was written, not decoded again.
+    assert not any("quote_messages" in file for report in (top, conflicts) for file in report.inputFiles())
+
+
 def test_running_maximum_crosses_days_without_one_task_for_all_seconds(spark):
     random.seed(5)
     rows = [(i, utc(0, 0) + dt.timedelta(seconds=random.randrange(4 * 86400) // 7200 * 7200 + i % 3), random.randrange(1000)) for i in range(200)]
