@@ -2,7 +2,8 @@ import base64
 
 from pyspark.sql import functions as F
 
-from sessionfold.functions.text import repair_json, repair_json_literal, unwrap_reason, unwrap_text, unwrap_was_base64
+from sessionfold.functions.text import repair_json, repair_json_literal, unwrap_reason, unwrap_text, unwrap_was_base64, with_unwrapped
+from sessionfold.operators.decode import decode_messages
 
 
 def _unwrap(spark, bodies):
@@ -71,3 +72,17 @@ def test_repair_long_strings_do_not_overflow(spark):
     long = "x" * 200_000
     text = '{"notes":"' + long + '\\"' + long + '","a":NULL}'
     assert _repair(spark, [text])[0] == '{"notes":"' + long + '\\"' + long + '","a":null}'
+
+
+def test_decoding_computes_each_step_once(spark):
+    messages = spark.range(1).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("payload"))
+    plan = decode_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") < 6
+
+
+def test_long_base64_bodies_unwrap(spark):
+    body = '{"note":"' + "á" * 200 + '"}'
+    coded = base64.b64encode(body.encode())
+    # The last one has a stray character, which is left out.
+    df = spark.createDataFrame([(0, coded), (1, coded[:100] + b"\n" + coded[100:]), (2, coded[:8] + b"#" + coded[8:])], "i int, payload binary")
+    assert [r["text"] for r in with_unwrapped(df).orderBy("i").collect()] == [body] * 3
