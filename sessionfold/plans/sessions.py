@@ -18,6 +18,7 @@ from sessionfold.operators.merge import merge_long, merged_objects
 from sessionfold.operators.sessions import assign_sessions
 from sessionfold.plans.common import read_table, session_table, sessions_of, stored_messages, targets
 from sessionfold.operators.decode import decode_messages
+from sessionfold.sources.sinks import settled
 
 GAP_SWEEP = (300, 1800, 21600)
 MICROS = 1_000_000
@@ -107,7 +108,8 @@ def _sweep_row(valid: DataFrame, gap: int) -> DataFrame:
 
 def session_gap_sweep(spark: SparkSession, folder: str, gaps=GAP_SWEEP) -> DataFrame:
     """Sessions, keys and session shape under several inactivity gaps."""
-    valid = valid_events(spark, folder)
+    # Written, as each gap reads it.
+    valid = settled(valid_events(spark, folder).select("msg_id", "publish_time", "quote_key"), "valid")
     out = None
     for g in gaps:
         row = _sweep_row(valid, g)

@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from sessionfold.plans import decoding, reports
+from sessionfold.plans import decoding, reports, sessions
 
 START = dt.datetime(2024, 3, 1, 9, 0, tzinfo=dt.timezone.utc)
 
@@ -69,3 +69,13 @@ def test_rate_leaves_out_messages_of_closed_minutes(spark, folder):
 def test_delays_count_first_receipts(spark, folder):
     found = reports.delivery_delay_hourly(spark, folder).selectExpr(seconds("hour"), "messages", "max_delay_seconds", "over_lateness", "late")
     assert rows_of(found, "*") == [(0, 6, 3770.0, 2, 1), (3600, 1, 1.0, 0, 0)]
+
+
+def plan_of(found):
+    return found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_gap_sweep_decodes_messages_once(spark, folder):
+    found = sessions.session_gap_sweep(spark, folder)
+    assert "parseJson" not in plan_of(found)
+    assert rows_of(found, "gap_seconds", "sessions", "keys") == [(300, 5, 3), (1800, 4, 3), (21600, 3, 3)]
