@@ -133,7 +133,9 @@ def failed_fields_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_daily(spark: SparkSession, folder: str, lateness_seconds: int = 120) -> DataFrame:
     """Unknown fields per UTC day, in messages that a streaming run with the given lateness keeps."""
-    fields = received_before_max(split_fields(spark, folder), "publish_time", "first_received_at", "msg_id")
+    # Written, as the order of receipt is read twice.
+    split = settled(split_fields(spark, folder).drop("kept"), "unknown-fields")
+    fields = received_before_max(split, "publish_time", "first_received_at", "msg_id")
     day = F.to_date("publish_time")
     closed = F.date_add(day, 1).cast("timestamp") + F.make_interval(secs=F.lit(lateness_seconds)) < F.col("max_before")
     kept = fields.where(~F.coalesce(closed, F.lit(False)))

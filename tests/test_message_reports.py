@@ -79,3 +79,7 @@ def test_gap_sweep_decodes_messages_once(spark, folder):
     found = sessions.session_gap_sweep(spark, folder)
     assert "parseJson" not in plan_of(found)
     assert rows_of(found, "gap_seconds", "sessions", "keys") == [(300, 5, 3), (1800, 4, 3), (21600, 3, 3)]
+
+
+def test_schema_drift_decodes_messages_once(spark, folder):
+    assert "parseJson" not in plan_of(reports.schema_drift_daily(spark, folder))
