@@ -14,7 +14,7 @@ from sessionfold.operators.decode import decode_messages
 from sessionfold.operators.merge import merge_long
 from sessionfold.operators.people import groups_by_shared_values
 from sessionfold.operators.sessions import DEFAULT_BUCKET_SECONDS, assign_sessions
-from sessionfold.plans.common import SAMPLE_SETTINGS, read_table, session_table, sessions_of, stored_messages, targets, valid_once
+from sessionfold.plans.common import SAMPLE_SETTINGS, read_table, sessions_of, stored_messages, targets, valid_once
 from sessionfold.plans.job import quote_sessions_batch, resolve_protected, session_rows
 from sessionfold.plans.reports import late_of, received_valid
 from sessionfold.plans.sessions import valid_events
@@ -181,8 +181,7 @@ def backfill_new_columns(spark: SparkSession, folder: str) -> DataFrame:
     added = [c for c in columns if c.name not in rows.columns]
     # No message field fills a control column.
     filled = [c.name for c in added if c.name not in CONTROL_FIELDS]
-    ends = session_table(valid_events(spark, folder)).select(F.col("quote_key").alias("quoteId"), "session_start", "session_end")
-    sessions = quote_sessions_batch(spark, folder).select("quoteId", "session_start", *filled).join(ends, ["quoteId", "session_start"])
+    sessions = session_rows(stored_messages(spark, folder), columns, SAMPLE_SETTINGS, resolve_protected(spark, folder, SAMPLE_SETTINGS), keep=("session_start", "session_end"))
     written = F.to_utc_timestamp(F.col(STAMP_COLUMN).cast("timestamp"), STAMP_ZONE)
     found = last_before(rows, written, sessions, F.col("session_end"), "quoteId", F.struct("session_start", *filled))
     new = {c.name: (F.col(f"found.{c.name}") if c.name in filled else F.lit(None)).cast(c.spark_type).alias(c.name) for c in added}

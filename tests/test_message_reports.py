@@ -4,8 +4,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from sessionfold.plans import decoding, reports, sessions
+from sessionfold.plans import decoding, job, reports, sessions
+from sessionfold.plans.common import SAMPLE_SETTINGS, stored_messages, targets
 
 START = dt.datetime(2024, 3, 1, 9, 0, tzinfo=dt.timezone.utc)
 
@@ -83,3 +85,9 @@ def test_gap_sweep_decodes_messages_once(spark, folder):
 
 def test_schema_drift_decodes_messages_once(spark, folder):
     assert "parseJson" not in plan_of(reports.schema_drift_daily(spark, folder))
+
+
+def test_session_rows_tell_when_sessions_end(spark, folder):
+    rows = job.session_rows(stored_messages(spark, folder), targets(spark, folder), SAMPLE_SETTINGS, [], keep=("session_start", "session_end"))
+    since = [F.unix_seconds(c) - int(START.timestamp()) for c in ("session_start", "session_end")]
+    assert rows_of(rows, "quoteId", *since) == [("7", 0, 310), ("7", 1000, 1300), ("8", 20, 320), ("9", 30, 330), ("9", 3700, 4000)]
