@@ -47,7 +47,7 @@ def versions(rows: DataFrame, key: str, order: str, columns: list[str]) -> DataF
 
 def quote_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Which contact data, price and acceptance of each quote held from when to when."""
-    return versions(quote_sessions_batch(spark, folder), "quoteId", "session_start", VERSIONED)
+    return versions(quote_sessions_batch(spark, folder, only=["quoteId", *VERSIONED]), "quoteId", "session_start", VERSIONED)
 
 
 def link_quotes_by_person(spark: SparkSession, folder: str) -> DataFrame:

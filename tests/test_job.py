@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionfold.functions import crypto
 from sessionfold.plans.common import JobSettings
-from sessionfold.plans.job import session_rows
+from sessionfold.plans.job import quote_sessions_batch, session_rows
 from sessionfold.sources.tables import TargetColumn
 
 T0 = dt.datetime(2024, 1, 15, 10, 0, 0)
@@ -57,6 +57,26 @@ def test_end_to_end_rows(spark):
     assert second.processDatetime == dt.datetime(2024, 1, 15, 9, 0)
 
 
+def _folder(spark, path):
+    columns = [(n, t, "NULLABLE", i + 1) for i, (n, t) in enumerate([*TARGET, ("channel", "STRING")])]
+    for name, table in {
+        "quote_messages": _messages(spark),
+        "quote_target_schema": spark.createDataFrame(columns, "column_name string, type_name string, mode string, ordinal int"),
+        "field_rules": spark.createDataFrame(
+            [(1, "quotes_default", "encrypt", "email", None)], "rule_id int, rule_set string, mode string, field_name string, action string"),
+    }.items():
+        table.write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_chosen_columns_are_those_of_whole_rows(spark, tmp_path):
+    folder = _folder(spark, tmp_path)
+    chosen = quote_sessions_batch(spark, folder, only=["quoteId", "email", "age"])
+    assert chosen.columns == ["session_start", "quoteId", "email", "age", "failed_fields"]
+    whole = quote_sessions_batch(spark, folder).select(chosen.columns)
+    assert sorted(chosen.collect()) == sorted(whole.collect()) and chosen.count() == 2
+
+
 def test_rejects_and_valid_partition_the_messages(spark, data_dir):
     from sessionfold.plans import decoding
 
