@@ -251,7 +251,7 @@ def key_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessions_by_channel_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sessions per channel, with accepted and priced counts."""
-    rows = quote_sessions_batch(spark, folder)
+    rows = quote_sessions_batch(spark, folder, only=["quoteId", "channel", "accepted", "premium"])
     return rows.groupBy(F.to_date("session_start").alias("day"), "channel").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("quoteId").alias("quotes"),

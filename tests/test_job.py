@@ -77,6 +77,14 @@ def test_chosen_columns_are_those_of_whole_rows(spark, tmp_path):
     assert sorted(chosen.collect()) == sorted(whole.collect()) and chosen.count() == 2
 
 
+def test_daily_channels_take_only_what_they_count(spark, tmp_path):
+    from sessionfold.plans.reports import sessions_by_channel_daily
+
+    days = sessions_by_channel_daily(spark, _folder(spark, tmp_path))
+    assert [tuple(r) for r in days.collect()] == [(T0.date(), None, 2, 1, 1, 0)]
+    assert "birthDate" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rejects_and_valid_partition_the_messages(spark, data_dir):
     from sessionfold.plans import decoding
 
