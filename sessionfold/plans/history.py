@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionfold.functions import coerce
-from sessionfold.functions.jsonvals import is_null_token, kind, value_text
+from sessionfold.functions.jsonvals import is_empty_for_merge, is_null_token, kind, value_text
 from sessionfold.functions.text import trim_ws
 from sessionfold.operators.barrier import materialize
 from sessionfold.operators.conform import STAMP_ZONE
 from sessionfold.operators.decode import decode_messages
-from sessionfold.operators.merge import merge_long
 from sessionfold.operators.people import groups_by_shared_values
 from sessionfold.operators.sessions import DEFAULT_BUCKET_SECONDS, assign_sessions
 from sessionfold.plans.common import SAMPLE_SETTINGS, read_table, sessions_of, stored_messages, targets, valid_once
@@ -50,21 +49,34 @@ def quote_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions(quote_sessions_batch(spark, folder, only=["quoteId", *VERSIONED]), "quoteId", "session_start", VERSIONED)
 
 
-def link_quotes_by_person(spark: SparkSession, folder: str) -> DataFrame:
-    """Quotes of one person: those that share a document number, e-mail address or phone, at any distance."""
-    events = settled(sessions_of(valid_events(spark, folder).select(
-        "msg_id", "publish_time", "quote_key", F.transform_values(F.map_filter("obj", lambda k, v: k.isin(*IDENTIFYING)), lambda k, v: F.to_json(v)).alias("fields"),
-    )), "identifying-fields")
-    parsed = events.withColumn("obj", F.transform_values("fields", lambda k, v: F.parse_json(v)))
-    merged = merge_long(parsed, ["quote_key", "session_start"], fields=IDENTIFYING).where(F.col("value").isNotNull())
-    value = F.col("value")
+def identifying_text(value: Column) -> Column:
+    """The text by which a value tells a person: '' if it tells none, null if it is empty for the merge."""
     whole_number = (kind(value) == "number") & F.to_json(value).rlike(r"^-?\d+$")
-    usable = merged.where(((kind(value) == "string") | whole_number) & ~is_null_token(value))
+    usable = ((kind(value) == "string") | whole_number) & ~is_null_token(value)
     text = F.translate(trim_ws(value_text(value)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    # Values stay apart by field, and travel as hashes: no personal data is stored.
-    pairs = usable.select(F.col("quote_key").alias("key"), F.sha2(F.concat_ws(":", "field", text), 256).alias("value")).distinct()
-    groups = groups_by_shared_values(pairs)
-    quotes = events.select("quote_key").distinct()
+    return F.when(value.isNotNull() & ~is_empty_for_merge(value), F.when(usable, text).otherwise(""))
+
+
+def identified_sessions(events: DataFrame) -> DataFrame:
+    """One row per session: ``quote_key`` and ``found``, hashes of its latest identifying values.
+
+    Messages carry only these few texts through the shuffles, and no personal data is stored.
+    """
+    # Each value is looked up once, then read.
+    values = materialize(events.select("msg_id", "publish_time", "quote_key", *[F.col("obj").getItem(f).alias(f) for f in IDENTIFYING]))
+    texts = values.withColumns({f: identifying_text(F.col(f)) for f in IDENTIFYING})
+    latest = [F.max_by(f, F.when(F.col(f).isNotNull(), F.struct("_t", "msg_id"))).alias(f) for f in IDENTIFYING]
+    merged = sessions_of(texts).groupBy("quote_key", "session_start").agg(*latest)
+    # Values stay apart by field.
+    hashes = [F.when(F.col(f) != "", F.sha2(F.concat_ws(":", F.lit(f), f), 256)) for f in IDENTIFYING]
+    return merged.select("quote_key", F.array_compact(F.array(*hashes)).alias("found"))
+
+
+def link_quotes_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes of one person: those that share a document number, e-mail address or phone, at any distance."""
+    sessions = settled(identified_sessions(valid_events(spark, folder)), "identified-sessions")
+    groups = groups_by_shared_values(sessions.select(F.col("quote_key").alias("key"), F.explode("found").alias("value")).distinct())
+    quotes = sessions.select("quote_key").distinct()
     people = quotes.join(groups.withColumnRenamed("key", "quote_key"), "quote_key", "left").select("quote_key", F.coalesce("group", "quote_key").alias("person_key"))
     sizes = people.groupBy("person_key").agg(F.count(F.lit(1)).alias("n_quotes"))
     return people.join(sizes, "person_key").select("quote_key", "person_key", "n_quotes")

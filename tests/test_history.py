@@ -1,6 +1,7 @@
 """Versions, people, steps and corrections, with small rows made up for the test."""
 
 import datetime as dt
+import hashlib
 import os
 import random
 
@@ -90,3 +91,22 @@ def test_plans_shuffle_no_payload(spark, data_dir):
         text = plan._jdf.queryExecution().executedPlan().toString()
         grouped = [line for line in text.splitlines() if "Aggregate(" in line]
         assert grouped and not any("payload" in line for line in grouped)
+
+
+def test_latest_identifying_values_travel_as_short_texts(spark, monkeypatch):
+    """Contact data made up for the test."""
+    messages = [
+        (1, 0, "a", '{"email":" X@mail.example ","cellPhone":5,"documentNumber":"1-9","details":{"notes":"long"}}'),
+        (2, 9, "a", '{"email":"","cellPhone":"none","documentNumber":"null"}'),
+        (3, 0, "b", '{"email":"x@MAIL.example","cellPhone":"5"}'), (4, 0, "c", '{"cellPhone":1.5,"documentNumber":["1-9"]}'), (5, 900, "c", '{"documentNumber":"1-9"}'),
+    ]
+    rows = [(i, T0 + dt.timedelta(seconds=s), key, text) for i, s, key, text in messages]
+    events = spark.createDataFrame(rows, "msg_id long, publish_time timestamp, quote_key string, j string").withColumn("obj", F.parse_json("j").cast("map<string,variant>"))
+    shuffled = []
+    monkeypatch.setattr(history, "sessions_of", lambda rows: shuffled.append(rows) or common.sessions_of(rows))
+    found = history.identified_sessions(events)
+    assert dict(shuffled[0].dtypes) == {
+        "msg_id": "bigint", "publish_time": "timestamp", "quote_key": "string", **dict.fromkeys(history.IDENTIFYING, "string")}
+    got = sorted((r.quote_key, sorted(r.found)) for r in found.collect())
+    email, phone, number = (hashlib.sha256(t.encode()).hexdigest() for t in ("email:x@mail.example", "cellPhone:5", "documentNumber:1-9"))
+    assert got == [("a", sorted([email, number])), ("b", sorted([email, phone])), ("c", []), ("c", [number])]
